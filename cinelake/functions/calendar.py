@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 # Release dates arrive as year-month-day text with one- or two-digit month and day.
 RELEASE_DATE_FORMAT = "yyyy-M-d"
+RELEASE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
-def parse_release_date(c: Column, fmt: str = RELEASE_DATE_FORMAT) -> Column:
+def parse_release_date(c: Column, fmt: str = RELEASE_DATE_FORMAT, pattern: str = RELEASE_DATE_PATTERN) -> Column:
     """Text to date; empty, malformed and impossible dates (2023-02-30) give NULL."""
-    return F.try_to_date(c, fmt)
+    return F.when(c.rlike(pattern), F.try_to_date(c, fmt))
 
 
 def release_year(date_col: Column) -> Column:

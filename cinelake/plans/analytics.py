@@ -16,6 +16,8 @@ from cinelake.functions.calendar import day_name, hour_of_day, month_start, sess
 from cinelake.functions.labels import age_key, region_key
 from cinelake.functions.numeric import round_ratio
 from cinelake.operators.aggregates import roll_up, session_totals
+from cinelake.plans.catalog import CATALOG_CTES_SQL
+from cinelake.plans.star import STAR_CTES_SQL
 
 
 def _with_movie(sessions: DataFrame, catalog: DataFrame, cols: list[str]) -> DataFrame:
@@ -317,3 +319,147 @@ def duplicate_session_deliveries(session_log: DataFrame) -> DataFrame:
         "session_id", F.col("deliveries").cast("bigint"), F.col("versions").cast("bigint"),
         "first_received_at", "last_received_at", (F.col("versions") > 1).alias("changed"),
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+
+def _over_star(select: str) -> str:
+    return "WITH " + CATALOG_CTES_SQL + "," + STAR_CTES_SQL + select
+
+
+def _completion_sql(attr: str) -> str:
+    return _over_star(f"""
+SELECT {attr}, count(*) AS sessions, count(*) FILTER (WHERE completed) AS completed_count,
+  ((2000 * count(*) FILTER (WHERE completed) + count(*)) // (2 * count(*))) / 10.0 AS completion_pct
+FROM star_sessions JOIN catalog USING (movie_id) GROUP BY {attr}
+""")
+
+
+COMPLETION_BY_RATING_CATEGORY_SQL = _completion_sql("rating_category")
+COMPLETION_BY_POPULARITY_TIER_SQL = _completion_sql("popularity_tier")
+
+GENRE_SHARE_SQL = _over_star(r"""
+SELECT genre, n AS sessions, ((20000 * n + sum(n) OVER ()) // (2 * sum(n) OVER ())) / 100.0 AS share_pct
+FROM (SELECT genre, count(*) AS n FROM star_sessions JOIN catalog USING (movie_id) GROUP BY genre)
+""")
+
+GENRE_HOUR_HEATMAP_SQL = _over_star(r"""
+SELECT genre, hour, n AS sessions, n / sum(n) OVER (PARTITION BY genre) AS share
+FROM (SELECT genre, CAST(hour(watched_at) AS INTEGER) AS hour, count(*) AS n
+      FROM star_sessions JOIN catalog USING (movie_id) GROUP BY genre, hour(watched_at))
+""")
+
+TOP_MOVIES_PER_GENRE_SQL = _over_star(r"""
+SELECT genre, movie_id, title, watches, rank_in_genre FROM (
+  SELECT genre, movie_id, title, n AS watches,
+         CAST(rank() OVER (PARTITION BY genre ORDER BY n DESC) AS INTEGER) AS rank_in_genre
+  FROM (SELECT movie_id, count(*) AS n FROM star_sessions GROUP BY movie_id) JOIN catalog USING (movie_id)
+) WHERE rank_in_genre <= 3
+""")
+
+MOVIE_ENGAGEMENT_SQL = _over_star(r"""
+SELECT movie_id, title, genre, count(*) AS sessions, count(DISTINCT user_id) AS viewers,
+  count(*) FILTER (WHERE completed) AS completed_count, avg(watch_duration_mins) AS avg_mins,
+  min(watched_at) AS first_watched_at, max(watched_at) AS last_watched_at
+FROM star_sessions JOIN catalog USING (movie_id) GROUP BY movie_id, title, genre
+""")
+
+UNWATCHED_MOVIES_SQL = _over_star(r"""
+SELECT movie_id, title, genre, category, popularity_tier FROM catalog c
+WHERE NOT EXISTS (SELECT 1 FROM star_sessions s WHERE s.movie_id = c.movie_id)
+""")
+
+RELEASE_DECADE_SQL = _over_star(r"""
+SELECT CAST(CASE WHEN release_year > 0 THEN release_year - release_year % 10 END AS INTEGER) AS decade,
+  count(DISTINCT movie_id) AS movies, count(*) AS sessions
+FROM star_sessions JOIN catalog USING (movie_id) GROUP BY 1
+""")
+
+DURATION_QUARTILES_SQL = _over_star(r"""
+SELECT genre, count(watch_duration_mins) AS n,
+  quantile_cont(watch_duration_mins, 0.25) AS q25, quantile_cont(watch_duration_mins, 0.5) AS q50,
+  quantile_cont(watch_duration_mins, 0.75) AS q75
+FROM star_sessions JOIN catalog USING (movie_id) WHERE watch_duration_mins IS NOT NULL GROUP BY genre
+""")
+
+WATCH_MINUTES_BY_REGION_SQL = _over_star(r"""
+SELECT lower(trim(region)) AS region_key, count(DISTINCT user_id) AS viewers, count(*) AS sessions,
+  sum(watch_duration_mins) AS total_mins, sum(watch_duration_mins) / count(DISTINCT user_id) AS mins_per_viewer
+FROM star_sessions JOIN star_users USING (user_id) GROUP BY 1
+""")
+
+AGE_GROUP_GENRE_SQL = _over_star(r"""
+SELECT CASE WHEN trim(age_group) IN ('18-24', '25-34', '35-44', '45-54', '55+') THEN trim(age_group)
+            ELSE 'unknown' END AS age_key,
+  genre, count(*) AS sessions, sum(watch_duration_mins) AS total_mins
+FROM star_sessions JOIN star_users USING (user_id) JOIN catalog USING (movie_id) GROUP BY 1, 2
+""")
+
+REGION_TOP_GENRE_SQL = _over_star(r"""
+SELECT region_key, genre, sessions, region_sessions, sessions / region_sessions AS share FROM (
+  SELECT region_key, genre, n AS sessions, sum(n) OVER (PARTITION BY region_key) AS region_sessions,
+         rank() OVER (PARTITION BY region_key ORDER BY n DESC) AS r
+  FROM (SELECT lower(trim(region)) AS region_key, genre, count(*) AS n
+        FROM star_sessions JOIN star_users USING (user_id) JOIN catalog USING (movie_id) GROUP BY 1, 2)
+) WHERE r = 1
+""")
+
+VIEWER_GENRE_AFFINITY_SQL = _over_star(r"""
+SELECT user_id, genre, n AS sessions, n / sum(n) OVER (PARTITION BY user_id) AS share
+FROM (SELECT user_id, genre, count(*) AS n FROM star_sessions JOIN catalog USING (movie_id)
+      WHERE user_id IS NOT NULL GROUP BY user_id, genre)
+""")
+
+SESSIONS_BY_WEEKDAY_SQL = _over_star(r"""
+SELECT dayname(watched_at) AS weekday, count(*) AS sessions, sum(watch_duration_mins) AS total_mins,
+  CASE WHEN count(watch_duration_mins) > 0 THEN
+    sign(sum(watch_duration_mins)) * ((20 * abs(sum(watch_duration_mins)) + count(watch_duration_mins))
+      // (2 * count(watch_duration_mins))) / 10.0 END AS avg_mins,
+  count(*) FILTER (WHERE completed) AS completed_count
+FROM star_sessions GROUP BY 1
+""")
+
+DAILY_SESSIONS_SQL = _over_star(r"""
+SELECT CAST(watched_at AS DATE) AS day, count(*) AS sessions, count(DISTINCT user_id) AS viewers,
+  sum(watch_duration_mins) AS total_mins, count(*) FILTER (WHERE completed) AS completed_count
+FROM star_sessions GROUP BY 1
+""")
+
+MONTHLY_BY_YEAR_MONTH_SQL = _over_star(r"""
+SELECT CAST(date_trunc('month', watched_at) AS DATE) AS month, count(*) AS sessions,
+  sum(watch_duration_mins) AS total_mins, count(DISTINCT user_id) AS viewers
+FROM star_sessions GROUP BY 1
+""")
+
+REPEAT_VIEWINGS_SQL = _over_star(r"""
+SELECT user_id, movie_id, count(*) AS sessions, sum(watch_duration_mins) AS total_mins,
+  min(watched_at) AS first_watched_at, max(watched_at) AS last_watched_at
+FROM star_sessions WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+GROUP BY user_id, movie_id HAVING count(*) > 1
+""")
+
+VIEWER_ACTIVITY_SQL = _over_star(r"""
+SELECT user_id, count(*) AS sessions, sum(watch_duration_mins) AS total_mins,
+  count(DISTINCT movie_id) AS distinct_movies, count(*) FILTER (WHERE completed) AS completed_count,
+  min(watched_at) AS first_watched_at, max(watched_at) AS last_watched_at
+FROM star_sessions WHERE user_id IS NOT NULL GROUP BY user_id
+""")
+
+LATE_ARRIVAL_SQL = r"""
+WITH b AS (
+  SELECT session_id, CASE WHEN received_at - watched_at < INTERVAL 1 HOUR THEN 'under_1h'
+                          WHEN received_at - watched_at < INTERVAL 24 HOUR THEN 'under_1d'
+                          WHEN received_at - watched_at < INTERVAL 7 DAY THEN 'under_7d'
+                          ELSE 'over_7d' END AS bucket
+  FROM watch_sessions
+), names(bucket) AS (VALUES ('under_1h'), ('under_1d'), ('under_7d'), ('over_7d'))
+SELECT n.bucket, count(b.session_id) AS rows, count(DISTINCT b.session_id) AS sessions
+FROM names n LEFT JOIN b USING (bucket) GROUP BY n.bucket
+"""
+
+DUPLICATE_DELIVERIES_SQL = r"""
+WITH versions AS (SELECT *, count(*) AS c FROM watch_sessions GROUP BY ALL)
+SELECT session_id, sum(c) AS deliveries, count(*) AS versions, min(received_at) AS first_received_at,
+  max(received_at) AS last_received_at, count(*) > 1 AS changed
+FROM versions GROUP BY session_id HAVING sum(c) > 1
+"""

@@ -189,3 +189,140 @@ def transform_summary(catalog: DataFrame, viewers: DataFrame, session_log: DataF
         .unionByName(section(rating, "rating_category", F.col("rating_category"), F.col("n")))
         .unionByName(section(best, "top_popular", F.col("title"), F.col("popularity"), F.col("position")))
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+# The tables are views named listing_pages, genre_list, viewers and watch_sessions.
+
+# CTEs: listing rows of usable pages (first per category and id), then the catalog.
+CATALOG_CTES_SQL = r"""
+pages AS (
+  SELECT DISTINCT page_id, category, page, http_status,
+    CASE WHEN json_valid(body) THEN body ELSE 'null' END AS js
+  FROM listing_pages
+),
+good_pages AS (
+  SELECT category, page, json_extract(js, '$.results') AS res
+  FROM pages
+  WHERE http_status = 200 AND json_type(js) = 'OBJECT' AND json_type(json_extract(js, '$.results')) = 'ARRAY'
+),
+elements AS (
+  SELECT category, page, generate_subscripts(arr, 1) - 1 AS pos, unnest(arr) AS e
+  FROM (SELECT category, page, json_extract(res, '$[*]') AS arr FROM good_pages)
+),
+listing_rows AS (
+  SELECT category,
+    CAST(json_extract_string(e, '$.id') AS BIGINT) AS id,
+    json_extract_string(e, '$.title') AS title,
+    CASE WHEN regexp_full_match(json_extract_string(e, '$.release_date'), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN CAST(try_strptime(json_extract_string(e, '$.release_date'), '%Y-%m-%d') AS DATE) END AS release_date,
+    CAST(json_extract_string(e, '$.popularity') AS DOUBLE) AS popularity,
+    CAST(json_extract_string(e, '$.vote_average') AS DOUBLE) AS vote_average,
+    CAST(json_extract_string(e, '$.vote_count') AS INTEGER) AS vote_count,
+    json_extract_string(e, '$.overview') AS overview,
+    json_extract_string(e, '$.original_language') AS original_language,
+    CAST(json_extract(e, '$.genre_ids') AS BIGINT[]) AS genre_ids,
+    CAST((CASE category WHEN 'popular' THEN 0 WHEN 'top_rated' THEN 1 WHEN 'now_playing' THEN 2
+                        WHEN 'upcoming' THEN 3 ELSE 4 END) AS BIGINT) * 72057594037927936
+      + CAST(page AS BIGINT) * 16777216 + pos AS src_order
+  FROM elements
+),
+raw_listings AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY category, id ORDER BY src_order) AS rn FROM listing_rows
+  ) WHERE rn = 1
+),
+kept_listings AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_order) AS rn
+    FROM raw_listings WHERE id IS NOT NULL AND title IS NOT NULL
+  ) WHERE rn = 1
+),
+tier_cuts AS (
+  SELECT quantile_cont(popularity, 0.33) AS p33, quantile_cont(popularity, 0.66) AS p66 FROM kept_listings
+),
+catalog AS (
+  SELECT id AS movie_id, title,
+    CASE category WHEN 'popular' THEN 'Action' WHEN 'top_rated' THEN 'Drama'
+                  WHEN 'now_playing' THEN 'Thriller' WHEN 'upcoming' THEN 'Adventure' ELSE 'Other' END AS genre,
+    CAST(coalesce(year(release_date), 0) AS INTEGER) AS release_year,
+    vote_average, vote_count, popularity,
+    CASE WHEN popularity >= p66 THEN 'High' WHEN popularity >= p33 THEN 'Medium' ELSE 'Low' END AS popularity_tier,
+    CASE WHEN vote_average >= 8.0 THEN 'Excellent' WHEN vote_average >= 6.5 THEN 'Good'
+         WHEN vote_average >= 5.0 THEN 'Average' ELSE 'Poor' END AS rating_category,
+    original_language, category, src_order, genre_ids
+  FROM kept_listings, tier_cuts
+)
+"""
+
+EXTRACT_LISTINGS_SQL = "WITH " + CATALOG_CTES_SQL + """
+SELECT category, id, title, release_date, popularity, vote_average, vote_count, overview,
+       original_language, genre_ids, src_order FROM raw_listings
+"""
+
+PAGE_QUARANTINE_SQL = """
+WITH checked AS (
+  SELECT DISTINCT page_id, category, page, fetched_at, http_status,
+    CASE WHEN json_valid(body) THEN body ELSE 'null' END AS js
+  FROM listing_pages
+)
+SELECT page_id, category, page, fetched_at, http_status,
+  CASE WHEN http_status IS DISTINCT FROM 200 THEN 'http_status'
+       WHEN json_type(js) <> 'OBJECT' THEN 'invalid_json'
+       ELSE 'no_results' END AS reason
+FROM checked
+WHERE http_status IS DISTINCT FROM 200 OR json_type(js) <> 'OBJECT'
+   OR json_type(json_extract(js, '$.results')) IS DISTINCT FROM 'ARRAY'
+"""
+
+PREVIEW_LISTINGS_SQL = "WITH " + CATALOG_CTES_SQL + """
+SELECT category, id, title, release_date, popularity, vote_average, vote_count, overview,
+       original_language, genre_ids FROM raw_listings ORDER BY src_order LIMIT 20
+"""
+
+CLEAN_CATALOG_SQL = "WITH " + CATALOG_CTES_SQL + """
+SELECT movie_id, title, genre, release_year, vote_average, vote_count, popularity, popularity_tier,
+       rating_category, original_language, category FROM catalog
+"""
+
+CATALOG_BY_GENRE_IDS_SQL = "WITH " + CATALOG_CTES_SQL + """
+SELECT movie_id, title, coalesce(g.name, 'Other') AS genre, release_year, vote_average, vote_count,
+       popularity, popularity_tier, rating_category, original_language, category
+FROM catalog c LEFT JOIN genre_list g ON g.genre_id = c.genre_ids[1]
+"""
+
+CLEANING_AUDIT_SQL = "WITH " + CATALOG_CTES_SQL + """
+SELECT 'null_id' AS reason, count(*) FILTER (WHERE id IS NULL) AS listing_rows FROM raw_listings
+UNION ALL SELECT 'null_title', count(*) FILTER (WHERE id IS NOT NULL AND title IS NULL) FROM raw_listings
+UNION ALL SELECT 'duplicate', (SELECT count(*) FROM raw_listings WHERE id IS NOT NULL AND title IS NOT NULL)
+                              - (SELECT count(*) FROM kept_listings)
+UNION ALL SELECT 'kept', count(*) FROM kept_listings
+UNION ALL SELECT 'kept_without_release_date', count(*) FILTER (WHERE release_date IS NULL) FROM kept_listings
+"""
+
+CATEGORY_OVERLAP_SQL = "WITH " + CATALOG_CTES_SQL + """,
+pairs(category_a, category_b) AS (VALUES ('popular', 'top_rated'), ('popular', 'now_playing'),
+  ('popular', 'upcoming'), ('top_rated', 'now_playing'), ('top_rated', 'upcoming'), ('now_playing', 'upcoming')),
+ids AS (SELECT DISTINCT category, id FROM raw_listings WHERE id IS NOT NULL)
+SELECT p.category_a, p.category_b,
+  (SELECT count(*) FROM ids a JOIN ids b ON a.id = b.id
+   WHERE a.category = p.category_a AND b.category = p.category_b) AS movies
+FROM pairs p
+"""
+
+TRANSFORM_SUMMARY_SQL = "WITH " + CATALOG_CTES_SQL + """
+SELECT 'rows' AS section, 'movies' AS item, CAST(count(*) AS DOUBLE) AS value, CAST(NULL AS INTEGER) AS position
+FROM catalog
+UNION ALL SELECT 'rows', 'users', count(DISTINCT user_id), NULL FROM viewers
+UNION ALL SELECT 'rows', 'watch_sessions', count(DISTINCT session_id), NULL FROM watch_sessions
+UNION ALL SELECT 'genre', genre, count(*), NULL FROM catalog GROUP BY genre
+UNION ALL SELECT 'rating_category', rating_category, count(*), NULL FROM catalog GROUP BY rating_category
+UNION ALL SELECT 'top_popular', title, popularity, CAST(row_number() OVER (ORDER BY popularity DESC, src_order) AS INTEGER)
+FROM (SELECT * FROM catalog WHERE popularity IS NOT NULL ORDER BY popularity DESC, src_order LIMIT 5)
+"""
+
+CATALOG_BY_LANGUAGE_SQL = "WITH " + CATALOG_CTES_SQL + """
+SELECT lower(original_language) AS language, count(*) AS movies, avg(vote_average) AS avg_vote,
+       count(*) / (SELECT count(*) FROM catalog) AS share
+FROM catalog GROUP BY lower(original_language)
+"""

@@ -16,6 +16,8 @@ from cinelake.functions.calendar import day_name, hour_of_day, month_name, wall_
 from cinelake.functions.hashing import hash_uniform, weighted_choice
 from cinelake.functions.labels import padded_label
 from cinelake.functions.numeric import completion_score
+from cinelake.plans.catalog import CATALOG_CTES_SQL
+from cinelake.plans.star import STAR_CTES_SQL
 
 # Rating assumed for a session whose movie is not in the catalog.
 DEFAULT_RATING = 6.0
@@ -130,3 +132,69 @@ def rebase_times(sessions: DataFrame, anchor: str = DEFAULT_ANCHOR) -> DataFrame
     latest = sessions.agg(F.max("watched_at").alias("m")).scalar()
     offset = F.lit(anchor).cast("timestamp_ntz") - latest
     return sessions.select("session_id", "watched_at", (F.col("watched_at") + offset).alias("shifted_at"))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+
+def _over_star(select: str) -> str:
+    return "WITH " + CATALOG_CTES_SQL + "," + STAR_CTES_SQL + select
+
+
+CALENDAR_FEATURES_SQL = _over_star(r"""
+SELECT session_id, strftime(watched_at, '%Y-%m-%d %H:%M:%S') AS watched_at_text,
+  CAST(hour(watched_at) AS INTEGER) AS hour, dayname(watched_at) AS day_name, monthname(watched_at) AS month_name
+FROM current_sessions
+""")
+
+RECORDED_CALENDAR_SQL = _over_star(r"""
+SELECT 'watch_hour' AS column_name, count(*) AS sessions, count(*) FILTER (WHERE watch_hour IS NULL) AS null_count,
+  count(*) FILTER (WHERE watch_hour <> hour(watched_at)) AS mismatch_count FROM current_sessions
+UNION ALL SELECT 'watch_day', count(*), count(*) FILTER (WHERE watch_day IS NULL),
+  count(*) FILTER (WHERE watch_day <> dayname(watched_at)) FROM current_sessions
+UNION ALL SELECT 'watch_month', count(*), count(*) FILTER (WHERE watch_month IS NULL),
+  count(*) FILTER (WHERE watch_month <> monthname(watched_at)) FROM current_sessions
+""")
+
+# Completion score per current session; a movie absent from the catalog rates 6.0.
+_SCORED_SQL = r"""
+SELECT s.session_id, s.movie_id,
+  CASE WHEN c.movie_id IS NULL THEN 0.8
+       WHEN c.vote_average IS NULL THEN 0.9
+       ELSE least(0.9, c.vote_average / 10.0 + 0.2) END AS completion_score
+FROM current_sessions s LEFT JOIN catalog c ON c.movie_id = s.movie_id
+"""
+
+EXPECTED_COMPLETION_SQL = _over_star(_SCORED_SQL)
+
+EXPECTED_VS_ACTUAL_SQL = _over_star(r"""
+SELECT genre, count(*) AS sessions,
+  avg(CASE WHEN c.vote_average IS NULL THEN 0.9 ELSE least(0.9, c.vote_average / 10.0 + 0.2) END) AS expected_rate,
+  CASE WHEN count(completed) > 0 THEN count(*) FILTER (WHERE completed) / count(completed) END AS actual_rate
+FROM current_sessions s JOIN catalog c ON c.movie_id = s.movie_id GROUP BY genre
+""")
+
+FLAG_BY_PROBABILITY_SQL = _over_star(r"""
+SELECT session_id, completion_score AS p,
+  CAST(('0x' || substr(md5('42:completion:' || CAST(session_id AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0
+    < completion_score AS flagged
+FROM (""" + _SCORED_SQL + ")")
+
+VIEWER_COHORTS_SQL = r"""
+SELECT user_id,
+  CASE WHEN h % 100 < 50 THEN 'control' WHEN h % 100 < 80 THEN 'variant_a' ELSE 'variant_b' END AS cohort
+FROM (SELECT DISTINCT user_id,
+        CAST(('0x' || substr(md5('42:cohort:' || CAST(user_id AS VARCHAR)), 1, 8)) AS UBIGINT) AS h
+      FROM viewers)
+"""
+
+DISPLAY_NAMES_SQL = r"""
+SELECT user_id, username, printf('user_%03d', user_id) AS label,
+  coalesce(username = printf('user_%03d', user_id), false) AS matches
+FROM (SELECT DISTINCT * FROM viewers)
+"""
+
+REBASE_TIMES_SQL = _over_star(r"""
+SELECT session_id, watched_at,
+  watched_at + (TIMESTAMP '2026-12-01 00:00:00' - (SELECT max(watched_at) FROM current_sessions)) AS shifted_at
+FROM current_sessions
+""")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cinelake.functions.labels import time_of_day
 from cinelake.functions.numeric import round_ratio
 from cinelake.operators.aggregates import roll_up, session_totals
-from cinelake.plans.star import table_counts
+from cinelake.plans.catalog import CATALOG_CTES_SQL
+from cinelake.plans.star import STAR_CTES_SQL, table_counts
 
 REPORT_NAMES = [
     "report_table_counts",
@@ -189,3 +190,91 @@ def run_report(name: str, movies: DataFrame, users: DataFrame, sessions: DataFra
     if name in ("report_time_of_day", "report_monthly_trend", "panel_sessions_by_hour"):
         return globals()[name](sessions)
     return globals()[name](sessions, movies)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+# Each statement runs over the catalog and star CTEs; exact rounding is written as
+# integer division, as in round_ratio.
+
+def _over_star(select: str) -> str:
+    return "WITH " + CATALOG_CTES_SQL + "," + STAR_CTES_SQL + select
+
+
+TOP_MOVIES_SQL = _over_star(r"""
+SELECT title, genre, CAST(vote_average AS DOUBLE) AS vote_average, count(*) AS total_watches,
+  CASE WHEN count(watch_duration_mins) > 0 THEN
+    sign(sum(watch_duration_mins)) * ((20 * abs(sum(watch_duration_mins)) + count(watch_duration_mins))
+      // (2 * count(watch_duration_mins))) / 10.0 END AS avg_watch_duration
+FROM star_sessions s JOIN star_movies m USING (movie_id)
+GROUP BY title, genre, vote_average
+ORDER BY total_watches DESC, title NULLS LAST, genre NULLS LAST, vote_average NULLS LAST
+LIMIT 10
+""")
+
+GENRE_POPULARITY_SQL = _over_star(r"""
+SELECT genre, count(*) AS total_watches,
+  CASE WHEN count(vote_average) > 0 THEN
+    ((2 * sum(CAST(vote_average * 100 AS BIGINT)) + count(vote_average)) // (2 * count(vote_average))) / 100.0
+  END AS avg_rating
+FROM star_sessions s JOIN star_movies m USING (movie_id)
+GROUP BY genre ORDER BY total_watches DESC, genre
+""")
+
+TIME_OF_DAY_SQL = _over_star(r"""
+SELECT time_of_day, total_sessions,
+  ((2000 * total_sessions + sum(total_sessions) OVER ()) // (2 * sum(total_sessions) OVER ())) / 10.0 AS pct
+FROM (
+  SELECT CASE WHEN watch_hour BETWEEN 6 AND 11 THEN 'Morning' WHEN watch_hour BETWEEN 12 AND 17 THEN 'Afternoon'
+              WHEN watch_hour BETWEEN 18 AND 22 THEN 'Evening' ELSE 'Night' END AS time_of_day,
+         count(*) AS total_sessions
+  FROM star_sessions GROUP BY 1
+) ORDER BY total_sessions DESC, time_of_day
+""")
+
+COMPLETION_BY_GENRE_SQL = _over_star(r"""
+SELECT genre, count(*) AS total_watches, count(*) FILTER (WHERE completed) AS completed_count,
+  ((2000 * count(*) FILTER (WHERE completed) + count(*)) // (2 * count(*))) / 10.0 AS completion_pct
+FROM star_sessions s JOIN star_movies m USING (movie_id)
+GROUP BY genre ORDER BY completion_pct DESC, genre
+""")
+
+TOP_USERS_SQL = _over_star(r"""
+SELECT username, region, age_group, count(*) AS sessions, sum(watch_duration_mins) AS total_mins_watched
+FROM star_sessions s JOIN star_users u USING (user_id)
+GROUP BY username, region, age_group
+ORDER BY total_mins_watched DESC NULLS FIRST, username NULLS LAST, region NULLS LAST, age_group NULLS LAST
+LIMIT 5
+""")
+
+MONTHLY_TREND_SQL = _over_star(r"""
+SELECT watch_month, count(*) AS total_sessions, sum(watch_duration_mins) AS total_mins
+FROM star_sessions GROUP BY watch_month ORDER BY total_sessions DESC, watch_month NULLS LAST
+""")
+
+RANK_IN_GENRE_SQL = _over_star(r"""
+SELECT genre, title, total_watches,
+  CAST(rank() OVER (PARTITION BY genre ORDER BY total_watches DESC) AS INTEGER) AS rank_in_genre
+FROM (SELECT genre, title, count(*) AS total_watches
+      FROM star_sessions s JOIN star_movies m USING (movie_id) GROUP BY genre, title)
+ORDER BY genre, rank_in_genre, title
+LIMIT 20
+""")
+
+TRENDING_MOVIES_SQL = _over_star(r"""
+SELECT title AS "Movie", genre AS "Genre", CAST(vote_average AS DOUBLE) AS "Rating", count(*) AS "Watch Count"
+FROM star_sessions s JOIN star_movies m USING (movie_id)
+GROUP BY title, genre, vote_average
+ORDER BY count(*) DESC, title NULLS LAST, genre NULLS LAST, vote_average NULLS LAST
+LIMIT 10
+""")
+
+GENRE_WATCHES_SQL = _over_star(r"""
+SELECT genre AS "Genre", count(*) AS "Total Watches"
+FROM star_sessions s JOIN star_movies m USING (movie_id)
+GROUP BY genre ORDER BY count(*) DESC, genre
+""")
+
+SESSIONS_BY_HOUR_SQL = _over_star(r"""
+SELECT watch_hour AS "Hour", count(*) AS "Sessions" FROM star_sessions GROUP BY watch_hour
+ORDER BY watch_hour NULLS LAST
+""")

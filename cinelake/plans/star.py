@@ -185,3 +185,80 @@ def table_counts(movies: DataFrame, users: DataFrame, sessions: DataFrame) -> Da
         for name, df in (("movies", movies), ("users", users), ("watch_sessions", sessions))
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+
+# CTEs after the catalog CTEs: distinct users, current sessions with orphan flags,
+# and the loaded tables (movies with fixed-point numbers, sessions without orphans).
+STAR_CTES_SQL = r"""
+users AS (SELECT DISTINCT user_id, username, age_group, region FROM viewers),
+current_sessions AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY received_at DESC) AS rn FROM watch_sessions
+  ) WHERE rn = 1
+),
+flagged_sessions AS (
+  SELECT s.*,
+    (s.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = s.user_id)) AS missing_user,
+    (s.movie_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.movie_id = s.movie_id)) AS missing_movie
+  FROM current_sessions s
+),
+star_sessions AS (
+  SELECT session_id, user_id, movie_id, watched_at, watch_duration_mins, completed, watch_hour, watch_day,
+         watch_month
+  FROM flagged_sessions WHERE NOT missing_user AND NOT missing_movie
+),
+star_movies AS (
+  SELECT movie_id, title, genre, release_year,
+    CAST(CAST(vote_average AS VARCHAR) AS DECIMAL(4,2)) AS vote_average, vote_count,
+    CAST(CAST(popularity AS VARCHAR) AS DECIMAL(10,4)) AS popularity,
+    popularity_tier, rating_category, original_language, category
+  FROM catalog
+),
+star_users AS (SELECT * FROM users)
+"""
+
+VALIDATE_STAR_SQL = r"""
+SELECT 'movies' AS table_name, 'primary_key' AS check_name, 'movie_id' AS column_name,
+  CAST(coalesce(sum(n) FILTER (WHERE movie_id IS NULL OR n > 1), 0) AS BIGINT) AS violations
+FROM (SELECT movie_id, count(*) AS n FROM catalog GROUP BY movie_id)
+UNION ALL SELECT 'movies', 'not_null', 'title', count(*) FILTER (WHERE title IS NULL) FROM catalog
+UNION ALL SELECT 'movies', 'length', 'genre', count(*) FILTER (WHERE length(genre) > 50) FROM catalog
+UNION ALL SELECT 'movies', 'length', 'popularity_tier', count(*) FILTER (WHERE length(popularity_tier) > 10) FROM catalog
+UNION ALL SELECT 'movies', 'length', 'rating_category', count(*) FILTER (WHERE length(rating_category) > 10) FROM catalog
+UNION ALL SELECT 'movies', 'length', 'original_language', count(*) FILTER (WHERE length(original_language) > 10) FROM catalog
+UNION ALL SELECT 'movies', 'length', 'category', count(*) FILTER (WHERE length(category) > 20) FROM catalog
+UNION ALL SELECT 'movies', 'precision', 'vote_average', count(*) FILTER (WHERE abs(vote_average) >= 99.995) FROM catalog
+UNION ALL SELECT 'movies', 'precision', 'popularity', count(*) FILTER (WHERE abs(popularity) >= 999999.99995) FROM catalog
+UNION ALL SELECT 'users', 'primary_key', 'user_id', coalesce(sum(n) FILTER (WHERE user_id IS NULL OR n > 1), 0)
+FROM (SELECT user_id, count(*) AS n FROM users GROUP BY user_id)
+UNION ALL SELECT 'users', 'length', 'username', count(*) FILTER (WHERE length(username) > 50) FROM users
+UNION ALL SELECT 'users', 'length', 'age_group', count(*) FILTER (WHERE length(age_group) > 10) FROM users
+UNION ALL SELECT 'users', 'length', 'region', count(*) FILTER (WHERE length(region) > 50) FROM users
+UNION ALL SELECT 'watch_sessions', 'primary_key', 'session_id',
+  coalesce(sum(n) FILTER (WHERE session_id IS NULL OR n > 1), 0)
+FROM (SELECT session_id, count(*) AS n FROM flagged_sessions GROUP BY session_id)
+UNION ALL SELECT 'watch_sessions', 'foreign_key', 'user_id', count(*) FILTER (WHERE missing_user) FROM flagged_sessions
+UNION ALL SELECT 'watch_sessions', 'foreign_key', 'movie_id', count(*) FILTER (WHERE missing_movie) FROM flagged_sessions
+UNION ALL SELECT 'watch_sessions', 'length', 'watch_day', count(*) FILTER (WHERE length(watch_day) > 10) FROM flagged_sessions
+UNION ALL SELECT 'watch_sessions', 'length', 'watch_month', count(*) FILTER (WHERE length(watch_month) > 10) FROM flagged_sessions
+"""
+
+LOAD_SUMMARY_SQL = r"""
+SELECT 'movies' AS table_name, (SELECT count(*) FROM star_movies) AS rows_written, 0 AS rows_quarantined
+UNION ALL SELECT 'users', (SELECT count(*) FROM star_users), 0
+UNION ALL SELECT 'watch_sessions', (SELECT count(*) FROM star_sessions),
+  (SELECT count(*) FROM flagged_sessions WHERE missing_user OR missing_movie)
+"""
+
+ORPHAN_SESSIONS_SQL = r"""
+SELECT session_id, user_id, movie_id, missing_user, missing_movie
+FROM flagged_sessions WHERE missing_user OR missing_movie
+"""
+
+TABLE_COUNTS_SQL = r"""
+SELECT 'movies' AS table_name, count(*) AS total FROM star_movies
+UNION ALL SELECT 'users', count(*) FROM star_users
+UNION ALL SELECT 'watch_sessions', count(*) FROM star_sessions
+"""
