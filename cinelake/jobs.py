@@ -16,9 +16,14 @@ from cinelake.plans import analytics as A
 from cinelake.plans import catalog as C
 from cinelake.plans import features as X
 from cinelake.plans import reports as R
+from cinelake.plans import refresh, upsert
 from cinelake.plans.project import Project
 from cinelake.plans.star import flag_orphans, load_summary, validate_star
-from cinelake.schemas import CATALOG_COLUMNS, RAW_LISTING_COLUMNS
+from cinelake.schemas import CATALOG_COLUMNS, LISTING_PAGES, RAW_LISTING_COLUMNS, SESSION_LOG
+from cinelake.sources.landing import read_landed_stream
+from cinelake.streaming import listings as SL
+from cinelake.streaming import sessions as SS
+from cinelake.streaming.sinks import SnapshotSink
 
 
 def _p(spark: SparkSession, source: str) -> Project:
@@ -251,3 +256,84 @@ def completion_propensity_scores(spark: SparkSession, source: str) -> DataFrame:
     rows = _training_rows(_p(spark, source))
     coef = fit_logistic(rows, "completed", MODEL_FEATURES)
     return rows.select("session_id", logistic_probability(coef, MODEL_FEATURES).alias("p"))
+
+
+# Stage hand-over, export, refresh --------------------------------------------------
+
+def stage_csv_roundtrip(spark: SparkSession, source: str) -> DataFrame:
+    """The catalog written as a headed CSV stage and read back with declared types."""
+    return refresh.catalog_csv_roundtrip(_p(spark, source))
+
+
+def export_star_bundle(spark: SparkSession, source: str) -> DataFrame:
+    p = _p(spark, source)
+    return refresh.export_star(p, p.star())
+
+
+def run_full_refresh(spark: SparkSession, source: str) -> DataFrame:
+    return refresh.full_refresh(_p(spark, source))
+
+
+def publish_reports(spark: SparkSession, source: str) -> DataFrame:
+    p = _p(spark, source)
+    return refresh.publish_reports(p, p.star())
+
+
+def upsert_watch_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """The session log merged one arrival day at a time into a table keyed by session_id."""
+    p = _p(spark, source)
+    table = upsert.sessions_table(spark, f"{p.ws.root}/upsert/watch_sessions")
+    upsert.merge_by_arrival_day(table, p.session_log())
+    return table.read()
+
+
+# Streaming -----------------------------------------------------------------------
+
+def _stream_dirs(p: Project, name: str) -> tuple[str, str]:
+    base = f"{p.ws.root}/streams/{name}"
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def _session_stream(p: Project) -> DataFrame:
+    return read_landed_stream(p.spark, p.source, "watch_sessions", SESSION_LOG)
+
+
+def stream_ingest_sessions(spark: SparkSession, source: str) -> DataFrame:
+    p = _p(spark, source)
+    state, ckpt = _stream_dirs(p, "ingest_sessions")
+    table = upsert.sessions_table(spark, state)
+    SS.ingest_sessions(_session_stream(p), table, ckpt)
+    return table.read()
+
+
+def stream_hourly_sessions(spark: SparkSession, source: str) -> DataFrame:
+    p = _p(spark, source)
+    state, ckpt = _stream_dirs(p, "hourly_sessions")
+    sink = SnapshotSink(spark, state)
+    SS.hourly_sessions(_session_stream(p), sink, ckpt)
+    return sink.read().select("window_start", "window_end", "sessions")
+
+
+def stream_genre_watch_counts(spark: SparkSession, source: str) -> DataFrame:
+    p = _p(spark, source)
+    state, ckpt = _stream_dirs(p, "genre_watch_counts")
+    sink = SnapshotSink(spark, state)
+    SS.genre_watch_counts(_session_stream(p), p.catalog(), sink, ckpt)
+    return sink.read().select("genre", "sessions")
+
+
+def stream_viewer_minutes(spark: SparkSession, source: str) -> DataFrame:
+    p = _p(spark, source)
+    state, ckpt = _stream_dirs(p, "viewer_minutes")
+    table = upsert.sessions_table(spark, state)
+    SS.viewer_minutes(_session_stream(p), table, ckpt)
+    return SS.read_viewer_minutes(spark, table)
+
+
+def stream_listing_pages(spark: SparkSession, source: str) -> DataFrame:
+    p = _p(spark, source)
+    state, ckpt = _stream_dirs(p, "listing_pages")
+    table = SL.listings_table(spark, state)
+    stream = read_landed_stream(spark, source, "listing_pages", LISTING_PAGES)
+    SL.extract_stream(stream, table, ckpt)
+    return table.read().select(*RAW_LISTING_COLUMNS)
