@@ -321,7 +321,7 @@ def duplicate_session_deliveries(session_log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------
+# DuckDB statements of the same results, used by the tests -------------------------
 
 def _over_star(select: str) -> str:
     return "WITH " + CATALOG_CTES_SQL + "," + STAR_CTES_SQL + select

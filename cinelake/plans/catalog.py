@@ -191,7 +191,7 @@ def transform_summary(catalog: DataFrame, viewers: DataFrame, session_log: DataF
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------
+# DuckDB statements of the same results, used by the tests -------------------------
 # The tables are views named listing_pages, genre_list, viewers and watch_sessions.
 
 # CTEs: listing rows of usable pages (first per category and id), then the catalog.

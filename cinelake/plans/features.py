@@ -134,7 +134,7 @@ def rebase_times(sessions: DataFrame, anchor: str = DEFAULT_ANCHOR) -> DataFrame
     return sessions.select("session_id", "watched_at", (F.col("watched_at") + offset).alias("shifted_at"))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------
+# DuckDB statements of the same results, used by the tests -------------------------
 
 def _over_star(select: str) -> str:
     return "WITH " + CATALOG_CTES_SQL + "," + STAR_CTES_SQL + select

@@ -192,7 +192,7 @@ def run_report(name: str, movies: DataFrame, users: DataFrame, sessions: DataFra
     return globals()[name](sessions, movies)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------
+# DuckDB statements of the same results, used by the tests -------------------------
 # Each statement runs over the catalog and star CTEs; exact rounding is written as
 # integer division, as in round_ratio.
 

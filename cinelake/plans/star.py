@@ -187,7 +187,7 @@ def table_counts(movies: DataFrame, users: DataFrame, sessions: DataFrame) -> Da
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------
+# DuckDB statements of the same results, used by the tests -------------------------
 
 # CTEs after the catalog CTEs: distinct users, current sessions with orphan flags,
 # and the loaded tables (movies with fixed-point numbers, sessions without orphans).

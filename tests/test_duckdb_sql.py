@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL over the landed tables."""
+"""Each job against DuckDB SQL stating the same result over the landed tables."""
 
 import pytest
 
@@ -74,7 +74,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_duckdb_sql(spark, folder, name):
     job, sql = CASES[name]
     src = data(folder)
     df = job(spark, src)
