@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.plans import reports as R
+from cinelake.plans.catalog import CATALOG_CTES_SQL
 from cinelake.plans.project import Project
-from cinelake.plans.star import StarTables, table_counts
+from cinelake.plans.star import STAR_CTES_SQL, StarTables, table_counts
+from cinelake.plans.star import TABLE_COUNTS_SQL as STAR_TABLE_COUNTS_SQL
 from cinelake.schemas import CATALOG, CATALOG_COLUMNS
 from cinelake.sources.bundle import export_bundle
 from cinelake.sources.csv_stage import read_csv, write_csv
@@ -75,3 +77,38 @@ def full_refresh(project: Project) -> DataFrame:
     star = project.star(force=True)
     export_star(project, star).collect()
     return table_counts(star.movies, star.users, star.watch_sessions)
+
+
+# DuckDB statements of the same results, used by the tests -------------------------
+
+def _over_star(select: str) -> str:
+    return "WITH " + CATALOG_CTES_SQL + "," + STAR_CTES_SQL + select
+
+
+EXPORT_COUNTS_SQL = _over_star(r"""
+SELECT 'Movies' AS name, count(*) AS rows FROM star_movies
+UNION ALL SELECT 'Users', count(*) FROM star_users
+UNION ALL SELECT 'Watch_Sessions', count(*) FROM star_sessions
+""")
+
+
+def _publish_counts_sql() -> str:
+    statements = {
+        "report_table_counts": _over_star(STAR_TABLE_COUNTS_SQL),
+        "report_top_movies": R.TOP_MOVIES_SQL,
+        "report_genre_popularity": R.GENRE_POPULARITY_SQL,
+        "report_time_of_day": R.TIME_OF_DAY_SQL,
+        "report_completion_by_genre": R.COMPLETION_BY_GENRE_SQL,
+        "report_top_users": R.TOP_USERS_SQL,
+        "report_monthly_trend": R.MONTHLY_TREND_SQL,
+        "report_rank_in_genre": R.RANK_IN_GENRE_SQL,
+        "panel_trending_movies": R.TRENDING_MOVIES_SQL,
+        "panel_genre_watches": R.GENRE_WATCHES_SQL,
+        "panel_sessions_by_hour": R.SESSIONS_BY_HOUR_SQL,
+    }
+    parts = [f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql})) AS rows"
+             for name, sql in statements.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_COUNTS_SQL = _publish_counts_sql()

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.plans.catalog import CATALOG_CTES_SQL
+from cinelake.plans.star import STAR_CTES_SQL
 from cinelake.sources.keyed_table import KeyedTable, MergeOutcome
 from cinelake.streaming.sinks import SnapshotSink
 
@@ -129,3 +131,32 @@ def read_viewer_minutes(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return g.where(F.col("sessions") > 0).select(
         "user_id", "sessions", F.when(F.col("n") > 0, F.col("m")).alias("total_mins")
     )
+
+
+# DuckDB statements of the same results, used by the tests -------------------------
+
+HOURLY_SESSIONS_SQL = r"""
+SELECT date_trunc('hour', watched_at) AS window_start, date_trunc('hour', watched_at) + INTERVAL 1 HOUR AS window_end,
+       count(DISTINCT session_id) AS sessions
+FROM watch_sessions GROUP BY 1
+"""
+
+
+def _over_star(select: str) -> str:
+    return "WITH " + CATALOG_CTES_SQL + "," + STAR_CTES_SQL + select
+
+
+GENRE_WATCH_COUNTS_SQL = _over_star(r"""
+SELECT genre, count(DISTINCT session_id) AS sessions FROM watch_sessions JOIN catalog USING (movie_id) GROUP BY genre
+""")
+
+VIEWER_MINUTES_SQL = _over_star(r"""
+SELECT user_id, count(*) AS sessions, sum(watch_duration_mins) AS total_mins
+FROM current_sessions WHERE user_id IS NOT NULL GROUP BY user_id
+""")
+
+CURRENT_SESSIONS_SQL = _over_star(r"""
+SELECT session_id, user_id, movie_id, watched_at, watch_duration_mins, completed, watch_hour, watch_day,
+       watch_month, received_at
+FROM current_sessions
+""")

@@ -7,7 +7,9 @@ from cinelake.plans import analytics as A
 from cinelake.plans import catalog as C
 from cinelake.plans import features as X
 from cinelake.plans import reports as R
+from cinelake.plans import refresh as F
 from cinelake.plans import star as S
+from cinelake.streaming import sessions as SS
 from compare import diff, duckdb_rows
 from conftest import data
 
@@ -63,6 +65,15 @@ CASES = {
     "assign_viewer_cohorts": (jobs.assign_viewer_cohorts, X.VIEWER_COHORTS_SQL),
     "viewer_display_names": (jobs.viewer_display_names, X.DISPLAY_NAMES_SQL),
     "rebase_watch_times": (jobs.rebase_watch_times, X.REBASE_TIMES_SQL),
+    "stage_csv_roundtrip": (jobs.stage_csv_roundtrip, C.CLEAN_CATALOG_SQL),
+    "export_star_bundle": (jobs.export_star_bundle, F.EXPORT_COUNTS_SQL),
+    "run_full_refresh": (jobs.run_full_refresh, R._over_star(S.TABLE_COUNTS_SQL)),
+    "publish_reports": (jobs.publish_reports, F.PUBLISH_COUNTS_SQL),
+    "stream_ingest_sessions": (jobs.stream_ingest_sessions, SS.CURRENT_SESSIONS_SQL),
+    "stream_hourly_sessions": (jobs.stream_hourly_sessions, SS.HOURLY_SESSIONS_SQL),
+    "stream_genre_watch_counts": (jobs.stream_genre_watch_counts, SS.GENRE_WATCH_COUNTS_SQL),
+    "stream_viewer_minutes": (jobs.stream_viewer_minutes, SS.VIEWER_MINUTES_SQL),
+    "stream_listing_pages": (jobs.stream_listing_pages, C.EXTRACT_LISTINGS_SQL),
 }
 
 ORDERED = {
