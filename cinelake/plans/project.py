@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.plans.catalog import clean_catalog
 from cinelake.plans.star import StarTables, current_sessions, distinct_users, load_star, read_star
@@ -21,8 +22,6 @@ from cinelake.sources.listing_pages import explode_results, faulty_pages, parse_
 from cinelake.operators.dedup import keep_first
 from cinelake.workspace import Workspace
 
-from pyspark.sql import functions as F
-
 
 class Project:
     def __init__(self, spark: SparkSession, source: str, root: str | None = None):
@@ -58,7 +57,8 @@ class Project:
         return path
 
     def _build_extract(self, path: str) -> None:
-        parsed = parse_pages(self.listing_pages()).persist(StorageLevel.MEMORY_AND_DISK)
+        # Parse once for both outputs; the raw bodies are not kept, only parsed results.
+        parsed = parse_pages(self.listing_pages()).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = keep_first(explode_results(parsed), ["category", "id"], [F.col("src_order")])
             rows.select(*RAW_LISTING_COLUMNS).write.parquet(f"{path}/rows")

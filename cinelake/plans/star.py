@@ -9,8 +9,6 @@ of being loaded.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,26 +103,38 @@ def quarantine_reason() -> F.Column:
     )
 
 
-@dataclass
 class StarTables:
-    """The committed star tables of one load."""
+    """The committed star tables of one load, read when first used."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._tables: dict[str, DataFrame] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.parquet(f"{self.path}/{name}")
+        return self._tables[name]
+
+    @property
+    def movies(self) -> DataFrame:
+        return self._table("movies")
 
-    path: str
-    movies: DataFrame
-    users: DataFrame
-    watch_sessions: DataFrame
-    quarantine: DataFrame
+    @property
+    def users(self) -> DataFrame:
+        return self._table("users")
+
+    @property
+    def watch_sessions(self) -> DataFrame:
+        return self._table("watch_sessions")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self._table("quarantine")
 
 
 def read_star(spark: SparkSession, path: str) -> StarTables:
-    r = spark.read
-    return StarTables(
-        path,
-        r.parquet(f"{path}/movies"),
-        r.parquet(f"{path}/users"),
-        r.parquet(f"{path}/watch_sessions"),
-        r.parquet(f"{path}/quarantine"),
-    )
+    return StarTables(spark, path)
 
 
 def load_star(ws: Workspace, catalog: DataFrame, viewers: DataFrame, sessions: DataFrame) -> StarTables:

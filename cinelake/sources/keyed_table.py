@@ -4,7 +4,7 @@ Rows live in partitions (for sessions, the start date).  Each key keeps one row:
 the one that ranks first on the rank column (the latest ``received_at`` of a
 session, or the smallest list position of a listing).  A batch row replaces the
 stored row of its key only when it ranks strictly better, so exact copies and
-older re-sends change nothing.  Keys compare NULL-safely (a NULL id is a key).
+older re-sends change nothing.  Keys may compare NULL-safely (a NULL id is then a key).
 
 A merge rewrites only the partitions that gain or lose a row, into a fresh version
 folder, and then appends one commit record naming the new partition folders and
@@ -51,8 +51,9 @@ class MergeOutcome:
     _cached: list[DataFrame] = field(default_factory=list)
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
+    eq = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
+    return reduce(lambda a, b: a & b, [eq(left[k], right[k]) for k in keys])
 
 
 class KeyedTable:
@@ -66,6 +67,7 @@ class KeyedTable:
         newest_wins: bool,
         partition: Callable[[], Column],
         files_per_partition: int = 4,
+        null_keys: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -75,6 +77,9 @@ class KeyedTable:
         self.newest_wins = newest_wins
         self.partition = partition
         self.files_per_partition = files_per_partition
+        # NULL-safe key matching costs a reshuffle (its join keys are expressions);
+        # use it only for tables whose keys can be NULL.
+        self.null_keys = null_keys
         self._paths: dict[str, str] | None = None
         self._batches: dict[str, str] | None = None
 
@@ -141,9 +146,10 @@ class KeyedTable:
         stored = self._stored()
         old = stored.select(*keys, F.col(rank).alias("__old_rank"), F.col(_PART).alias("__old_part"))
         incoming_keys = incoming.select(*keys)
-        old = old.join(incoming_keys, _null_safe_match(old, incoming_keys, keys), "left_semi")
+        old = old.join(incoming_keys, _match(old, incoming_keys, keys, self.null_keys), "left_semi")
         old_keys = old.select(*[F.col(k).alias(f"__o_{k}") for k in keys], "__old_rank", "__old_part")
-        cond = reduce(lambda a, b: a & b, [incoming[k].eqNullSafe(old_keys[f"__o_{k}"]) for k in keys])
+        eq = (lambda a, b: a.eqNullSafe(b)) if self.null_keys else (lambda a, b: a == b)
+        cond = reduce(lambda a, b: a & b, [eq(incoming[k], old_keys[f"__o_{k}"]) for k in keys])
         winners = (
             incoming.join(old_keys, cond, "left")
             .where(F.col("__old_rank").isNull() | self._better(F.col(rank), F.col("__old_rank")))
@@ -163,12 +169,12 @@ class KeyedTable:
         # Rewrite the touched partitions: their stored rows minus replaced keys, plus
         # the winners, spread over a few files per partition.  One job.
         touched = stored.join(F.broadcast(touched_parts), _PART, "left_semi")
-        kept = touched.join(win_keys, _null_safe_match(touched, win_keys, keys), "left_anti")
+        kept = touched.join(win_keys, _match(touched, win_keys, keys, self.null_keys), "left_anti")
         out = kept.unionByName(winners.select(*fields, _PART)).withColumn(_DIR, F.col(_PART))
         spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.files_per_partition))
         out.repartition(F.col(_DIR), spread).write.partitionBy(_DIR).parquet(base)
         parts = self._written_parts(base)
-        replaced = stored.join(win_keys, _null_safe_match(stored, win_keys, keys), "left_semi").select(*fields)
+        replaced = stored.join(win_keys, _match(stored, win_keys, keys, self.null_keys), "left_semi").select(*fields)
         cached = [winners] if before_commit is not None else []
         outcome = MergeOutcome(batch_id, version, winners.select(*fields), replaced, parts, cached)
         if before_commit is not None:

@@ -40,7 +40,7 @@ QUARANTINE = "page_id bigint, category string, page int, fetched_at timestamp_nt
 def listings_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(
         spark, root, RAW_LISTING, keys=["category", "id"], rank_col="src_order", newest_wins=False,
-        partition=lambda: F.col("category"),
+        partition=lambda: F.col("category"), null_keys=True,
     )
 
 
