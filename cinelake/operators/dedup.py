@@ -24,3 +24,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 def latest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
     """The row with the largest ``version_col`` per key (the current state of an entity)."""
     return keep_first(df, [key], [F.col(version_col).desc()])
+
+
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row per key where rows equal in ``key`` are known to be identical copies.
+
+    Only the key column is shuffled to find keys that occur more than once; rows of
+    keys seen once pass through without moving, and only the copied keys' rows are
+    deduplicated.  Wide rows (page bodies) are therefore not shuffled in bulk.
+    """
+    copied = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(key)
+    once = df.join(copied, key, "left_anti")
+    many = df.join(copied, key, "left_semi").dropDuplicates([key])
+    return once.unionByName(many)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cinelake import jobs
+from cinelake import blocks, jobs
 from cinelake.plans import analytics as A
 from cinelake.plans import catalog as C
 from cinelake.plans import features as X
@@ -76,7 +76,40 @@ CASES = {
     "stream_listing_pages": (jobs.stream_listing_pages, C.EXTRACT_LISTINGS_SQL),
 }
 
-ORDERED = {
+BLOCK_JOBS = {
+    "scan_listing_pages": blocks.scan_listing_pages,
+    "scan_genre_dim": blocks.scan_genre_dim,
+    "scan_csv": blocks.scan_csv,
+    "sink_csv": blocks.sink_csv,
+    "scan_table": blocks.scan_table,
+    "project_listing_fields": blocks.project_listing_fields,
+    "rename_columns": blocks.rename_columns,
+    "drop_null_keys": blocks.drop_null_keys,
+    "dedup_movie": blocks.dedup_movie,
+    "select_existing": blocks.select_existing_columns,
+    "conform_types": blocks.conform_types,
+    "join_sessions_movies": blocks.join_sessions_movies,
+    "join_sessions_users": blocks.join_sessions_users,
+    "lookup_rating": blocks.lookup_rating,
+    "agg_group_count": blocks.agg_group_count,
+    "agg_group_sum": blocks.agg_group_sum,
+    "agg_conditional_count": blocks.agg_conditional_count,
+    "agg_group_by_expression": blocks.agg_group_by_expression,
+    "agg_exact_quantiles": blocks.agg_exact_quantiles,
+    "agg_value_counts": blocks.agg_value_counts,
+    "window_rank_in_group": blocks.window_rank_in_group,
+    "sort_rows": blocks.sort_rows,
+    "top_popular_movies": blocks.top_popular_movies,
+    "release_year": blocks.release_year_of,
+    "primary_genre_id": blocks.primary_genre_id,
+    "genre_from_category": blocks.genre_from_category_of,
+    "rating_category": blocks.rating_category_of,
+    "popularity_tier": blocks.popularity_tier_of,
+    "time_of_day": blocks.time_of_day_of,
+}
+CASES.update({f"block_{k}": (fn, blocks.BLOCKS_SQL[k]) for k, fn in BLOCK_JOBS.items()})
+
+ORDERED = {"block_sort_rows", "block_top_popular_movies", "block_agg_value_counts",
     "report_top_movies", "report_genre_popularity", "report_time_of_day", "report_completion_by_genre",
     "report_top_users", "report_monthly_trend", "report_rank_in_genre", "panel_trending_movies",
     "panel_genre_watches", "panel_sessions_by_hour", "preview_listings",
