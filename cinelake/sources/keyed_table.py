@@ -89,14 +89,15 @@ class KeyedTable:
             rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
         except AnalysisException:
             rows = []
-        latest: dict[str, tuple[str, str]] = {}
+        latest: dict[str, tuple[str, str | None]] = {}
         batches: dict[str, str] = {}
         for r in rows:
             batches[r["batch_id"]] = r["version"]
             p = r["part"]
             if p is not None and (p not in latest or latest[p][0] < r["version"]):
                 latest[p] = (r["version"], r["path"])
-        self._paths = {p: v[1] for p, v in latest.items()}
+        # A NULL path records a partition that a merge left empty.
+        self._paths = {p: v[1] for p, v in latest.items() if v[1] is not None}
         self._batches = batches
 
     def partition_paths(self) -> dict[str, str]:
@@ -155,36 +156,41 @@ class KeyedTable:
             .where(F.col("__old_rank").isNull() | self._better(F.col(rank), F.col("__old_rank")))
             .drop(*[f"__o_{k}" for k in keys])
         )
-        if before_commit is not None:
-            # The side output reads the winners again; keep them instead of recomputing.
-            winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
+        # The winners feed the partition list, the rewrite and any side output.
+        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
         win_keys = winners.select(*keys)
         touched_parts = (
             winners.select(F.col(_PART).alias(_PART))
             .unionByName(winners.where(F.col("__old_part").isNotNull()).select(F.col("__old_part").alias(_PART)))
             .distinct()
         )
+        touched_list = sorted(r[_PART] for r in touched_parts.collect())
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         base = f"{self.root}/data/v={version}"
         # Rewrite the touched partitions: their stored rows minus replaced keys, plus
         # the winners, spread over a few files per partition.  One job.
-        touched = stored.join(F.broadcast(touched_parts), _PART, "left_semi")
+        touched = stored.where(F.col(_PART).isin(touched_list))
         kept = touched.join(win_keys, _match(touched, win_keys, keys, self.null_keys), "left_anti")
         out = kept.unionByName(winners.select(*fields, _PART)).withColumn(_DIR, F.col(_PART))
         spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.files_per_partition))
-        out.repartition(F.col(_DIR), spread).write.partitionBy(_DIR).parquet(base)
-        parts = self._written_parts(base)
+        if touched_list:
+            out.repartition(F.col(_DIR), spread).write.partitionBy(_DIR).parquet(base)
+        parts = self._written_parts(base) if touched_list else []
+        emptied = [p for p in touched_list if p not in set(parts)]
         replaced = stored.join(win_keys, _match(stored, win_keys, keys, self.null_keys), "left_semi").select(*fields)
-        cached = [winners] if before_commit is not None else []
-        outcome = MergeOutcome(batch_id, version, winners.select(*fields), replaced, parts, cached)
+        outcome = MergeOutcome(batch_id, version, winners.select(*fields), replaced, parts, [winners])
         if before_commit is not None:
             before_commit(outcome, version)
-        commit = [(version, batch_id, p, f"{base}/{_DIR}={p}") for p in parts] or [(version, batch_id, None, None)]
+        commit = [(version, batch_id, p, f"{base}/{_DIR}={p}") for p in parts]
+        commit += [(version, batch_id, p, None) for p in emptied]
+        commit = commit or [(version, batch_id, None, None)]
         self.spark.createDataFrame(commit, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
         paths = self.partition_paths()
         paths.update({p: f"{base}/{_DIR}={p}" for p in parts})
+        for p in emptied:
+            paths.pop(p, None)
         self._paths = paths
         self._batches = {**self.committed(), batch_id: version}
         return outcome

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from cinelake import jobs
 from cinelake.plans.project import Project

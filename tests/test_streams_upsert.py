@@ -4,12 +4,10 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from cinelake.plans import upsert
 from cinelake.plans.catalog import clean_catalog
 from cinelake.schemas import LISTING_PAGES, SESSION_LOG
-from cinelake.sources.keyed_table import KeyedTable
 from cinelake.streaming import listings as SL
 from cinelake.streaming import sessions as SS
 from cinelake.streaming.sinks import SnapshotSink
@@ -165,3 +163,17 @@ def test_listing_stream_matches_batch_extract_in_any_landing_order(spark, tmp_di
     q = SL.read_quarantine(spark, table).collect()
     assert [(r["page_id"], r["reason"]) for r in q] == [(4, "invalid_json")]
     assert clean_catalog(table.read()).count() == clean_catalog(batch).count()
+
+
+def test_resend_moving_to_another_week_leaves_no_stale_copy(spark, tmp_dir):
+    first = session(1, 1, 1, dt.datetime(2026, 6, 1, 10), mins=10, received_at=dt.datetime(2026, 6, 1, 12))
+    other = session(2, 1, 1, dt.datetime(2026, 6, 9, 10), received_at=dt.datetime(2026, 6, 9, 12))
+    moved = session(1, 1, 1, dt.datetime(2026, 6, 20, 10), mins=40, received_at=dt.datetime(2026, 6, 21, 12))
+    log = spark.createDataFrame([first, other, moved], SESSION_LOG)
+    table = upsert.sessions_table(spark, tmp_dir + "/t")
+    upsert.merge_by_arrival_day(table, log)
+    got = sorted(tuple(r) for r in table.read().collect())
+    assert got == sorted([other, moved])
+    reopened = upsert.sessions_table(spark, tmp_dir + "/t")
+    assert sorted(tuple(r) for r in reopened.read().collect()) == got
+    assert "2026-06-01" not in reopened.partition_paths()
