@@ -185,6 +185,15 @@ def watch_minutes_by_region(spark: SparkSession, source: str) -> DataFrame:
     return A.watch_minutes_by_region(star.watch_sessions, star.users)
 
 
+def quarantined_sessions_by_reason(spark: SparkSession, source: str) -> DataFrame:
+    """Sessions the star load quarantined, per reason and arrival day."""
+    return A.quarantine_by_reason(_p(spark, source).star().quarantine)
+
+
+weekly_active_viewers = _sessions_only(A.weekly_active_viewers)
+retention_by_first_week = _sessions_only(A.retention_by_first_week)
+
+
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     return A.late_arrival_profile(_p(spark, source).session_log())
 

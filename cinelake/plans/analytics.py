@@ -321,6 +321,42 @@ def duplicate_session_deliveries(session_log: DataFrame) -> DataFrame:
     )
 
 
+
+def quarantine_by_reason(quarantine: DataFrame) -> DataFrame:
+    """Sessions the load set aside, per reason and arrival day, to watch references drift."""
+    return quarantine.groupBy("reason", F.to_date("received_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("user_id").alias("viewers"),
+        F.count_distinct("movie_id").alias("movies"),
+    )
+
+
+def weekly_active_viewers(sessions: DataFrame) -> DataFrame:
+    """Distinct viewers, sessions and minutes per week (Monday start) of session start."""
+    week = F.date_trunc("week", session_date(F.col("watched_at"))).cast("date")
+    return sessions.groupBy(week.alias("week")).agg(
+        F.count_distinct("user_id").alias("viewers"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("watch_duration_mins").cast("bigint").alias("total_mins"),
+    )
+
+
+def retention_by_first_week(sessions: DataFrame) -> DataFrame:
+    """Viewers by week of first session, and how many of them watched again N weeks later.
+
+    Sessions are first reduced to distinct (viewer, week) pairs; the first week per
+    viewer comes from a grouped minimum, so no window spans a viewer's sessions.
+    """
+    week = F.date_trunc("week", session_date(F.col("watched_at"))).cast("date")
+    active = sessions.where(F.col("user_id").isNotNull()).select("user_id", week.alias("week")).distinct()
+    first = active.groupBy("user_id").agg(F.min("week").alias("first_week"))
+    joined = active.join(first, "user_id")
+    offset = (F.datediff(F.col("week"), F.col("first_week")) / 7).cast("int")
+    g = joined.groupBy("first_week", offset.alias("weeks_after")).agg(F.count(F.lit(1)).alias("viewers"))
+    size = F.max(F.when(F.col("weeks_after") == 0, F.col("viewers"))).over(Window.partitionBy("first_week"))
+    return g.select("first_week", "weeks_after", "viewers", (F.col("viewers") / size).alias("retained_share"))
+
+
 # DuckDB statements of the same results, used by the tests -------------------------
 
 def _over_star(select: str) -> str:
@@ -463,3 +499,31 @@ SELECT session_id, sum(c) AS deliveries, count(*) AS versions, min(received_at)
   max(received_at) AS last_received_at, count(*) > 1 AS changed
 FROM versions GROUP BY session_id HAVING sum(c) > 1
 """
+
+QUARANTINE_BY_REASON_SQL = _over_star(r"""
+SELECT CASE WHEN missing_user AND missing_movie THEN 'missing_user_and_movie'
+            WHEN missing_user THEN 'missing_user' ELSE 'missing_movie' END AS reason,
+  CAST(received_at AS DATE) AS arrival_day, count(*) AS sessions, count(DISTINCT user_id) AS viewers,
+  count(DISTINCT movie_id) AS movies
+FROM flagged_sessions WHERE missing_user OR missing_movie GROUP BY 1, 2
+""")
+
+WEEKLY_ACTIVE_VIEWERS_SQL = _over_star(r"""
+SELECT CAST(date_trunc('week', watched_at) AS DATE) AS week, count(DISTINCT user_id) AS viewers,
+  count(*) AS sessions, sum(watch_duration_mins) AS total_mins
+FROM star_sessions GROUP BY 1
+""")
+
+RETENTION_SQL = _over_star(r""",
+active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', watched_at) AS DATE) AS week FROM star_sessions
+  WHERE user_id IS NOT NULL
+), firsts AS (SELECT user_id, min(week) AS first_week FROM active GROUP BY user_id),
+g AS (
+  SELECT first_week, CAST((week - first_week) / 7 AS INTEGER) AS weeks_after, count(*) AS viewers
+  FROM active JOIN firsts USING (user_id) GROUP BY 1, 2
+)
+SELECT first_week, weeks_after, viewers,
+  viewers / max(CASE WHEN weeks_after = 0 THEN viewers END) OVER (PARTITION BY first_week) AS retained_share
+FROM g
+""")

@@ -74,6 +74,9 @@ CASES = {
     "stream_genre_watch_counts": (jobs.stream_genre_watch_counts, SS.GENRE_WATCH_COUNTS_SQL),
     "stream_viewer_minutes": (jobs.stream_viewer_minutes, SS.VIEWER_MINUTES_SQL),
     "stream_listing_pages": (jobs.stream_listing_pages, C.EXTRACT_LISTINGS_SQL),
+    "quarantined_sessions_by_reason": (jobs.quarantined_sessions_by_reason, A.QUARANTINE_BY_REASON_SQL),
+    "weekly_active_viewers": (jobs.weekly_active_viewers, A.WEEKLY_ACTIVE_VIEWERS_SQL),
+    "retention_by_first_week": (jobs.retention_by_first_week, A.RETENTION_SQL),
 }
 
 BLOCK_JOBS = {
