@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +22,18 @@ def fit_logistic(rows: DataFrame, label: str, features: Sequence[str], max_iter:
     """Coefficients {'intercept': b0, feature: b, ...} minimising the mean log loss."""
     data = VectorAssembler(inputCols=list(features), outputCol="__x").transform(
         rows.select(F.col(label).cast("double").alias("__y"), *[F.col(f).cast("double") for f in features])
-    )
+    ).select("__y", "__x")
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", featuresCol="__x", labelCol="__y",
         maxIter=max_iter, tol=tol, regParam=0.0, fitIntercept=True,
     )
-    model = glm.fit(data)
+    # Every iteration is a pass over the rows: keep the assembled rows instead of
+    # recomputing the join each time (lost blocks recompute from lineage).
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = glm.fit(data)
+    finally:
+        data.unpersist()
     out = {"intercept": float(model.intercept)}
     for name, b in zip(features, model.coefficients.toArray()):
         out[name] = float(b)
