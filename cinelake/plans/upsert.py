@@ -51,8 +51,9 @@ def merge_by_arrival_day(table: KeyedTable, session_log: DataFrame) -> list[str]
     Returns the batch ids merged by this call (empty on a rerun).
     """
     merged = []
-    done = table.committed()
-    for day in arrival_days(session_log):
+    days = arrival_days(session_log)
+    done = table.committed_batches([f"day={d.isoformat()}" for d in days])
+    for day in days:
         batch_id = f"day={day.isoformat()}"
         if batch_id in done:
             continue

@@ -81,35 +81,54 @@ class KeyedTable:
         # use it only for tables whose keys can be NULL.
         self.null_keys = null_keys
         self._paths: dict[str, str] | None = None
-        self._batches: dict[str, str] | None = None
+        self._known: dict[str, bool] = {}
 
     # Reading ---------------------------------------------------------------------
-    def _load_commits(self) -> None:
+    def commit_log(self) -> DataFrame | None:
+        """The commit records as a DataFrame (version, batch_id, part, path), or None."""
         try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
+            return self.spark.read.parquet(f"{self.root}/_commits")
         except AnalysisException:
-            rows = []
-        latest: dict[str, tuple[str, str | None]] = {}
-        batches: dict[str, str] = {}
-        for r in rows:
-            batches[r["batch_id"]] = r["version"]
-            p = r["part"]
-            if p is not None and (p not in latest or latest[p][0] < r["version"]):
-                latest[p] = (r["version"], r["path"])
-        # A NULL path records a partition that a merge left empty.
-        self._paths = {p: v[1] for p, v in latest.items() if v[1] is not None}
-        self._batches = batches
+            return None
+
+    def _load_paths(self) -> None:
+        """Current folder per partition: the latest commit naming it (one row per partition)."""
+        log = self.commit_log()
+        paths: dict[str, str] = {}
+        if log is not None:
+            latest = log.where(F.col("part").isNotNull()).groupBy("part").agg(
+                F.max_by(F.col("path"), F.col("version")).alias("path")
+            )
+            # A NULL path records a partition that a merge left empty.
+            paths = {r["part"]: r["path"] for r in latest.collect() if r["path"] is not None}
+        self._paths = paths
 
     def partition_paths(self) -> dict[str, str]:
         if self._paths is None:
-            self._load_commits()
+            self._load_paths()
         return dict(self._paths)
 
-    def committed(self) -> dict[str, str]:
-        """batch_id -> version of every committed merge."""
-        if self._batches is None:
-            self._load_commits()
-        return dict(self._batches)
+    def committed_batches(self, batch_ids: Sequence[str]) -> set[str]:
+        """Which of ``batch_ids`` are committed (looked up in the log, not loaded whole)."""
+        unknown = [b for b in batch_ids if b not in self._known]
+        if unknown:
+            log = self.commit_log()
+            found = set()
+            if log is not None:
+                found = {r[0] for r in log.where(F.col("batch_id").isin(unknown)).select("batch_id").distinct().collect()}
+            for b in unknown:
+                self._known[b] = b in found
+        return {b for b in batch_ids if self._known[b]}
+
+    def is_committed(self, batch_id: str) -> bool:
+        return bool(self.committed_batches([batch_id]))
+
+    def committed_versions(self) -> DataFrame:
+        """Versions of all committed merges, for joining side outputs in Spark."""
+        log = self.commit_log()
+        if log is None:
+            return self.spark.createDataFrame([], "version string")
+        return log.select("version").distinct()
 
     def _stored(self) -> DataFrame:
         paths = list(self.partition_paths().values())
@@ -136,7 +155,7 @@ class KeyedTable:
         ``before_commit(outcome, version)`` may write side outputs named by the
         version; they count only once the commit record exists.
         """
-        if batch_id in self.committed():
+        if self.is_committed(batch_id):
             return None
         keys, rank = self.keys, self.rank_col
         fields = self.schema.fieldNames()
@@ -192,7 +211,7 @@ class KeyedTable:
         for p in emptied:
             paths.pop(p, None)
         self._paths = paths
-        self._batches = {**self.committed(), batch_id: version}
+        self._known[batch_id] = True
         return outcome
 
     def _written_parts(self, base: str) -> list[str]:

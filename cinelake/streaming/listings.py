@@ -9,6 +9,7 @@ count once its commit exists.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +61,10 @@ def extract_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, availa
 
 
 def read_quarantine(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    versions = sorted(set(table.committed().values()))
-    if not versions:
+    """Faulty pages written by committed merges, once per page_id."""
+    try:
+        q = spark.read.schema(QUARANTINE + ", v string").parquet(f"{table.root}/quarantine")
+    except AnalysisException:
         return spark.createDataFrame([], QUARANTINE)
-    q = spark.read.schema(QUARANTINE).parquet(*[f"{table.root}/quarantine/v={v}" for v in versions])
-    return q.dropDuplicates(["page_id"])
+    committed = table.committed_versions().select(F.col("version").alias("v"))
+    return q.join(committed, "v", "left_semi").drop("v").dropDuplicates(["page_id"])

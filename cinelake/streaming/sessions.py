@@ -8,6 +8,7 @@ no row is dropped as late, while deduplication state for older sessions expires.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,13 +119,14 @@ def viewer_minutes(stream: DataFrame, table: KeyedTable, checkpoint: str, availa
 
 
 def read_viewer_minutes(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """Current totals per user from the committed deltas."""
-    versions = sorted(set(table.committed().values()))
-    schema = "user_id bigint, d_sessions bigint, d_mins bigint, d_n_mins bigint"
-    if not versions:
-        return spark.createDataFrame([], "user_id bigint, sessions bigint, total_mins bigint")
-    # Every committed merge of this table wrote its delta folder before committing.
-    deltas = spark.read.schema(schema).parquet(*[f"{table.root}/minute_deltas/v={v}" for v in versions])
+    """Current totals per user: the deltas of committed merges, summed in Spark."""
+    schema = "user_id bigint, d_sessions bigint, d_mins bigint, d_n_mins bigint, v string"
+    try:
+        deltas = spark.read.schema(schema).parquet(f"{table.root}/minute_deltas")
+    except AnalysisException:
+        deltas = spark.createDataFrame([], schema)
+    committed = table.committed_versions().select(F.col("version").alias("v"))
+    deltas = deltas.join(committed, "v", "left_semi")
     g = deltas.groupBy("user_id").agg(
         F.sum("d_sessions").alias("sessions"), F.sum("d_mins").alias("m"), F.sum("d_n_mins").alias("n")
     )

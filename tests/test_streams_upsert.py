@@ -91,7 +91,7 @@ def test_stream_ingest_resumes_without_loss_or_doubles(spark, tmp_dir):
     land_in_chunks(spark, landing, rows[half:], 3)
     restarted = upsert.sessions_table(spark, tmp_dir + "/table")
     SS.ingest_sessions(stream(), restarted, ckpt)
-    assert len(restarted.committed()) == 6
+    assert restarted.commit_log().select("batch_id").distinct().count() == 6
     assert {r[0]: tuple(r) for r in restarted.read().collect()} == latest(rows)
 
 
