@@ -228,8 +228,8 @@ def agg_group_by_expression(spark: SparkSession, source: str) -> DataFrame:
 def agg_exact_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The exact interpolated 0.33 and 0.66 quantiles of the catalog's popularity."""
     cat = _p(spark, source).catalog()
-    q = cat.agg(F.percentile(nan_to_null(F.col("popularity")), [0.33, 0.66]).alias("q"))
-    return q.select(F.col("q")[0].alias("p33"), F.col("q")[1].alias("p66"))
+    q = tier_cut_points(cat)
+    return spark.range(1).select(q[0].alias("p33"), q[1].alias("p66"))
 
 
 def agg_value_counts(spark: SparkSession, source: str) -> DataFrame:

@@ -21,6 +21,7 @@ from cinelake.functions.labels import (
 from cinelake.functions.calendar import release_year
 from cinelake.functions.numeric import nan_to_null
 from cinelake.operators.dedup import keep_first
+from cinelake.operators.quantiles import exact_quantiles
 from cinelake.schemas import CATALOG_COLUMNS, RAW_LISTING_COLUMNS
 
 # Popularity cut points: quantiles of the kept movies' popularity.
@@ -40,15 +41,16 @@ def first_listing_per_movie(raw: DataFrame) -> DataFrame:
 def tier_cut_points(movies: DataFrame, exact: bool = True, accuracy: int = 10000) -> Column:
     """A scalar-subquery column holding [p33, p66] of the non-null popularity.
 
-    Exact cut points interpolate linearly at q*(n-1) of the sorted values, as the
-    contract of the catalog requires.  The aggregate keeps one counter per distinct
-    popularity value, which suits a catalog-sized dimension; ``exact=False`` uses a
-    bounded quantile summary for catalogs too large for that.
+    Exact cut points interpolate linearly at q*(n-1) of the sorted values; they are
+    found with a bounded quantile summary plus one exact pass over a narrow bracket
+    (see operators.quantiles), so no task gathers the whole column.
+    ``exact=False`` uses the summary alone, rank error 1/accuracy.
     """
     pop = nan_to_null(F.col("popularity"))
     qs = list(TIER_QUANTILES)
-    agg = F.percentile(pop, qs) if exact else F.percentile_approx(pop, qs, accuracy)
-    return movies.agg(agg.alias("cuts")).scalar()
+    if exact:
+        return exact_quantiles(movies, pop, qs)
+    return movies.agg(F.percentile_approx(pop, qs, accuracy).alias("cuts")).scalar()
 
 
 def genre_by_ids(first: DataFrame, genres: DataFrame) -> DataFrame:
