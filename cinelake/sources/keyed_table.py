@@ -115,7 +115,8 @@ class KeyedTable:
             log = self.commit_log()
             found = set()
             if log is not None:
-                found = {r[0] for r in log.where(F.col("batch_id").isin(unknown)).select("batch_id").distinct().collect()}
+                hits = log.where(F.col("batch_id").isin(unknown)).select("batch_id").distinct()
+                found = {r[0] for r in hits.collect()}
             for b in unknown:
                 self._known[b] = b in found
         return {b for b in batch_ids if self._known[b]}
@@ -178,12 +179,15 @@ class KeyedTable:
         # The winners feed the partition list, the rewrite and any side output.
         winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
         win_keys = winners.select(*keys)
-        touched_parts = (
-            winners.select(F.col(_PART).alias(_PART))
-            .unionByName(winners.where(F.col("__old_part").isNotNull()).select(F.col("__old_part").alias(_PART)))
-            .distinct()
+        # Partitions a winner lands in always get rows; those that only lose a
+        # replaced row may end up empty.
+        gaining = winners.select(F.col(_PART).alias("p"), F.lit(True).alias("gains"))
+        losing = winners.where(F.col("__old_part").isNotNull()).select(
+            F.col("__old_part").alias("p"), F.lit(False).alias("gains")
         )
-        touched_list = sorted(r[_PART] for r in touched_parts.collect())
+        touched_rows = gaining.unionByName(losing).groupBy("p").agg(F.max("gains").alias("gains")).collect()
+        touched_list = sorted(r["p"] for r in touched_rows)
+        losing_only = {r["p"] for r in touched_rows if not r["gains"]}
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         base = f"{self.root}/data/v={version}"
         # Rewrite the touched partitions: their stored rows minus replaced keys, plus
@@ -194,8 +198,11 @@ class KeyedTable:
         spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.files_per_partition))
         if touched_list:
             out.repartition(F.col(_DIR), spread).write.partitionBy(_DIR).parquet(base)
-        parts = self._written_parts(base) if touched_list else []
-        emptied = [p for p in touched_list if p not in set(parts)]
+        # Only a partition that merely lost rows can come out empty; list the
+        # written folders just in that case.
+        written = set(self._written_parts(base)) if losing_only else set(touched_list)
+        parts = [p for p in touched_list if p in written]
+        emptied = [p for p in touched_list if p not in written]
         replaced = stored.join(win_keys, _match(stored, win_keys, keys, self.null_keys), "left_semi").select(*fields)
         outcome = MergeOutcome(batch_id, version, winners.select(*fields), replaced, parts, [winners])
         if before_commit is not None:
