@@ -5,12 +5,14 @@
 2. One hash function fills the bins of a signature: a bin holds the smallest shingle hash
    that falls into it.  An empty bin copies a full one, chosen by a hash of its own number
    (optimal densification), so short texts have full signatures too.
-3. Runs of bins are bands.  Nodes that agree on a band share a bucket.  In each bucket a
-   few centres are compared with the other nodes: a bucket of m nodes makes m pairs, not
-   m squared.  Each pair is confirmed on the full sets.
-4. Connected components merge what is linked.  Buckets that still hold several components
-   go round again with their next centres, four times as many each round, until every two
-   nodes of a bucket were compared or are in one component.  No candidate is dropped.
+3. Runs of bins are bands.  Nodes that agree on a band share a bucket.  The smallest set of
+   a bucket is its centre, and each other node is compared with it on the full sets: a
+   bucket of m nodes makes a star of m pairs, not m squared.
+4. Connected components merge what is linked.  Where the nodes around a centre are still in
+   several components, two of them may be alike though one is unlike the centre.  They must
+   then share a shingle that the centre lacks, as no set is smaller than the centre's.  So
+   the nodes around it are dealt into smaller buckets by such shingles.  How many such shingles two similar nodes share at least follows from their distance to the
+   centre; a node is dealt by as many of its own, in hash order, as that leaves (prefix filter).
 
 With 30 bands of 5 bins, a pair of similarity 0.8 shares no bucket in 7 of a million cases.
 
@@ -117,15 +119,24 @@ def _node_sets(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("text").mapInArrow(rows, "node long, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are at least so similar."""
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    both, na, nb = F.size(F.array_intersect("sa", "sb")), F.size("sa"), F.size("sb")
-    close = (F.least(na, nb) * 100 >= F.greatest(na, nb) * percent) & (
-        both * 100 >= (na + nb - both) * percent
-    )
-    return pairs.join(a, "a").join(b, "b").where(close).select("a", "b")
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Whether each node is as similar to its centre, and the shingles to deal it by."""
+    centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("sc"))
+    both = pairs.join(sets, "node").join(centre, "centre").withColumn("own", F.array_except("shingles", "sc"))
+    own, sizes = F.size("own"), F.size("shingles") + F.size("sc")
+    shared = F.size("shingles") - own
+    apart = own + F.size("sc") - shared
+    least = F.floor((apart - sizes * (100 - percent) / (100 + percent)) / 2)
+    prefix = F.slice("own", F.lit(1), own - F.greatest(least, F.lit(1)).cast("int") + 1)
+    return both.select("centre", "node", (shared * 100 >= (sizes - shared) * percent).alias("linked"), prefix.alias("prefix"))
+
+
+def _mixed(members: DataFrame, components: DataFrame, key: str) -> DataFrame:
+    """The members of those buckets that hold more than one component."""
+    named = members.join(components.withColumnRenamed("id", "node"), "node", "left")
+    named = named.withColumn("component", F.coalesce("component", "node"))
+    several = named.groupBy(key).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return named.drop("component").join(several.select(key), key)
 
 
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -150,28 +161,29 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
     sets = _node_sets(documents.join(ids, same, "left_semi"), words_per_shingle)
     sets = scratch.save(sets.dropDuplicates(["node"]), "sets")
 
-    links, components = None, None
-    centres, k = 1, 0
+    sizes = sets.select("node", F.size("shingles").alias("n"))
+    smallest = buckets.join(sizes, "node").groupBy("band").agg(F.min(F.struct("n", "node")).alias("least"))
+    stars = buckets.join(smallest.select("band", F.col("least.node").alias("centre")), "band")
+    pairs = stars.where("node <> centre").select("centre", "node").distinct()
+    compared = scratch.save(_compared(pairs, sets, percent), "compared")
+    links = compared.where("linked").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    components = connected_components(links, scratch, "components-0")
+    dealt = _mixed(compared, components, "centre").select("centre", "node", F.explode("prefix").alias("shingle"))
+    rest = dealt.select(F.xxhash64("centre", "shingle").alias("band"), "node")
+    centres, k = 4, 1
     while True:
-        if components is None:
-            live = buckets.withColumn("c", F.col("node"))
-        else:
-            joined = buckets.join(components.withColumnRenamed("id", "node"), "node", "left")
-            live = joined.select("band", "node", F.coalesce("component", "node").alias("c"))
-            mixed = live.groupBy("band").agg(F.min("c").alias("x"), F.max("c").alias("y")).where("x < y")
-            live = scratch.save(live.join(mixed.select("band"), "band"), f"live-{k}")
-            if live.isEmpty():
-                break
+        rest = scratch.save(_mixed(rest, components, "band"), f"buckets-{k}")
+        if rest.isEmpty():
+            break
         order = Window.partitionBy("band").orderBy("node")
-        middle = live.withColumn("r", F.row_number().over(order)).where(F.col("r") <= centres)
-        middle = middle.select("band", F.col("node").alias("centre"), F.col("c").alias("cc"))
-        pairs = live.join(middle, "band").where("node <> centre and c <> cc")
-        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
-        found = scratch.save(_linked(pairs.distinct(), sets, percent), f"links-{k}")
-        links = found if links is None else links.union(found)
+        first = rest.withColumn("r", F.row_number().over(order)).where(F.col("r") <= centres)
+        pairs = rest.join(first.select("band", F.col("node").alias("centre")), "band").where("node <> centre")
+        pairs = pairs.select(F.least("node", "centre").alias("centre"), F.greatest("node", "centre").alias("node"))
+        new = _compared(pairs.distinct(), sets, percent).where("linked")
+        new = scratch.save(new.select(F.col("centre").alias("a"), F.col("node").alias("b")), f"links-{k}")
+        links = links.union(new)
         components = connected_components(links, scratch, f"components-{k}")
-        rest = live.join(middle.select("band", F.col("centre").alias("node")), ["band", "node"], "left_anti")
-        buckets = scratch.save(rest.select("band", "node"), f"buckets-{k}")
+        rest = rest.join(first.select("band", "node"), ["band", "node"], "left_anti")
         centres, k = centres * 4, k + 1
     scratch.drop("sets", "buckets")
 
