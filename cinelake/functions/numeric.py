@@ -24,11 +24,11 @@ def round_ratio(num: Column, den: Column, places: int, scale: int = 1) -> Column
     d = den.cast("bigint")
     t = F.abs(n) * F.lit(2 * p) + d
     two_d = d * F.lit(2)
-    q = (t - F.pmod(t, two_d)) / two_d
+    q = F.call_function("div", t, two_d)
     signed = F.when(n < 0, -q).otherwise(q)
     return F.when(d > 0, signed / F.lit(float(p)))
 
 
-def completion_score(rating: Column, cap: float = 0.9, slope: float = 0.1, base: float = 0.2) -> Column:
-    """min(cap, rating * slope + base); a missing rating scores the cap."""
-    return F.least(F.lit(cap), nan_to_null(rating) * F.lit(slope) + F.lit(base))
+def completion_score(rating: Column, cap: float = 0.9, divisor: float = 10.0, base: float = 0.2) -> Column:
+    """min(cap, rating / divisor + base); a missing rating scores the cap."""
+    return F.least(F.lit(cap), nan_to_null(rating) / F.lit(divisor) + F.lit(base))

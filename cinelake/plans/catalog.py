@@ -55,9 +55,7 @@ def tier_cut_points(movies: DataFrame, exact: bool = True, accuracy: int = 10000
 
 def genre_by_ids(first: DataFrame, genres: DataFrame) -> DataFrame:
     """Genre named by the first genre id through the genre list, else 'Other'."""
-    names = F.broadcast(
-        genres.select(F.col("genre_id").alias("__gid"), F.col("name").alias("__gname")).dropDuplicates(["__gid"])
-    )
+    names = genres.select(F.col("genre_id").alias("__gid"), F.col("name").alias("__gname")).dropDuplicates(["__gid"])
     with_id = first.withColumn("__gid", F.try_element_at(F.col("genre_ids"), F.lit(1)))
     joined = with_id.join(names, "__gid", "left")
     return joined.withColumn("genre", F.coalesce(F.col("__gname"), F.lit(OTHER_GENRE))).drop("__gid", "__gname")

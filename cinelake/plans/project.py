@@ -3,7 +3,9 @@
 ``Project`` reads the landed tables of a folder and builds its stages on demand:
 the raw listing rows with the page quarantine, the catalog, the current sessions
 and the loaded star schema.  Each stage is written as a new committed version in
-the workspace; later jobs read the committed version instead of recomputing it.
+the workspace; later jobs read the committed version instead of recomputing it.  A stage
+belongs to the landed files it was built from: when files are added or replaced, the next
+job builds it anew.
 """
 
 from __future__ import annotations
@@ -17,11 +19,19 @@ from pyspark.sql import functions as F
 from cinelake.plans.catalog import clean_catalog
 from cinelake.plans.star import StarTables, current_sessions, distinct_users, load_star, read_star
 from cinelake.schemas import GENRE_LIST, RAW_LISTING_COLUMNS
-from cinelake.sources.landing import read_landed, read_optional
+from cinelake.sources.landing import landed_state, read_landed, read_optional
 from cinelake.sources.listing_pages import explode_results, faulty_pages, parse_pages
 from cinelake.operators.dedup import keep_first
 from cinelake.workspace import Workspace
 
+#: The landed tables that each stage is built from.
+STAGE_INPUTS = {
+    "raw_listings": ["listing_pages"],
+    "catalog": ["listing_pages"],
+    "catalog_by_genre_ids": ["listing_pages", "genre_list"],
+    "sessions_current": ["watch_sessions"],
+}
+
 
 class Project:
     def __init__(self, spark: SparkSession, source: str, root: str | None = None):
@@ -46,7 +56,12 @@ class Project:
         return distinct_users(self.viewers())
 
     # Stages ----------------------------------------------------------------------
+    def landed(self, *tables: str) -> str:
+        """A short name for what the files of ``tables`` are now; other files give another name."""
+        return "-".join(landed_state(self.spark, self.source, t) for t in tables)
+
     def _stage(self, name: str, build: Callable[[str], None], force: bool) -> str:
+        name = f"{name}/{self.landed(*STAGE_INPUTS[name])}"
         if not force:
             cur = self.ws.current(name)
             if cur:
@@ -101,8 +116,9 @@ class Project:
 
     def star(self, force: bool = False) -> StarTables:
         """The loaded star schema; loads it when no load has been committed."""
+        stage = f"star/{self.landed('listing_pages', 'viewers', 'watch_sessions')}"
         if not force:
-            cur = self.ws.current("star")
+            cur = self.ws.current(stage)
             if cur:
                 return read_star(self.spark, cur)
-        return load_star(self.ws, self.catalog(), self.viewers(), self.sessions_current())
+        return load_star(self.ws, self.catalog(), self.viewers(), self.sessions_current(), stage)

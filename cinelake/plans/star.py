@@ -137,7 +137,9 @@ def read_star(spark: SparkSession, path: str) -> StarTables:
     return StarTables(spark, path)
 
 
-def load_star(ws: Workspace, catalog: DataFrame, viewers: DataFrame, sessions: DataFrame) -> StarTables:
+def load_star(
+    ws: Workspace, catalog: DataFrame, viewers: DataFrame, sessions: DataFrame, stage: str = STAR_STAGE
+) -> StarTables:
     """Validates, then replaces the three tables as one refresh; returns the new tables.
 
     ``sessions`` holds the current state of each session (see current_sessions).
@@ -158,7 +160,7 @@ def load_star(ws: Workspace, catalog: DataFrame, viewers: DataFrame, sessions: D
         ]
         if failures:
             raise StarValidationError(failures)
-        path = ws.new_version(STAR_STAGE)
+        path = ws.new_version(stage)
         orphan = F.col("missing_user") | F.col("missing_movie")
         conform_movies(catalog).write.parquet(f"{path}/movies")
         conform(users, STAR_USERS).write.parquet(f"{path}/users")
@@ -169,7 +171,7 @@ def load_star(ws: Workspace, catalog: DataFrame, viewers: DataFrame, sessions: D
         ).write.parquet(f"{path}/quarantine")
     finally:
         flagged.unpersist()
-    ws.commit(STAR_STAGE, path)
+    ws.commit(stage, path)
     return read_star(spark, path)
 
 

@@ -31,30 +31,36 @@ def sessions_table(spark: SparkSession, root: str) -> KeyedTable:
     )
 
 
+def arrival_counts(session_log: DataFrame) -> dict[dt.date, int]:
+    """Rows per calendar day of received_at, ascending (one small row per day)."""
+    days = session_log.groupBy(F.to_date("received_at").alias("d")).count().orderBy("d").collect()
+    return {r["d"]: r["count"] for r in days if r["d"] is not None}
+
+
 def arrival_days(session_log: DataFrame) -> list[dt.date]:
-    """Calendar days of received_at, ascending (one small row per day)."""
-    days = session_log.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days if r["d"] is not None]
+    """Calendar days of received_at, ascending."""
+    return list(arrival_counts(session_log))
 
 
 def day_batch(session_log: DataFrame, day: dt.date) -> DataFrame:
     """Rows that arrived on ``day``; a range on the raw column so Parquet skips other row groups."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    ts = F.col("received_at")
-    return session_log.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    # Limits are cast from text: a Python datetime would shift with the session's time zone.
+    start, end = (F.lit(f"{d} 00:00:00").cast("timestamp_ntz") for d in (day, day + dt.timedelta(days=1)))
+    return session_log.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 
 
 def merge_by_arrival_day(table: KeyedTable, session_log: DataFrame) -> list[str]:
-    """Merges one arrival day at a time, in day order; days already merged are skipped.
+    """Merges one arrival day at a time, in day order.
+
+    A day is skipped if it was merged with as many rows as it has now.  A day that more
+    rows have landed for is merged again, which changes nothing for the rows merged before.
 
     Returns the batch ids merged by this call (empty on a rerun).
     """
     merged = []
-    days = arrival_days(session_log)
-    done = table.committed_batches([f"day={d.isoformat()}" for d in days])
-    for day in days:
-        batch_id = f"day={day.isoformat()}"
+    batches = {day: f"day={day.isoformat()},rows={n}" for day, n in arrival_counts(session_log).items()}
+    done = table.committed_batches(list(batches.values()))
+    for day, batch_id in batches.items():
         if batch_id in done:
             continue
         outcome = table.merge(day_batch(session_log, day), batch_id)

@@ -20,15 +20,8 @@ LISTING_RESULT = T.StructType(
     ]
 )
 
-CORRUPT_FIELD = "_corrupt_body"
-
-# A listing page body; the corrupt field receives text that does not parse.
-LISTING_PAGE_BODY = T.StructType(
-    [
-        T.StructField("results", T.ArrayType(LISTING_RESULT)),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
-    ]
-)
+# A listing page body.  Results stay JSON text here, so that an odd one spoils no other.
+LISTING_PAGE_BODY = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
 
 LISTING_PAGES = T.StructType(
     [

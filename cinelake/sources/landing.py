@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -21,6 +22,17 @@ def read_landed(spark: SparkSession, folder: str, table: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def landed_state(spark: SparkSession, folder: str, table: str) -> str:
+    """A checksum of the names, sizes and times of a table's files; 0 if it has not landed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    try:
+        found = files.load(table_path(folder, table)).select("path", "length", "modificationTime")
+    except AnalysisException:
+        return "0"
+    state = found.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime") % (1 << 40))).first()
+    return f"{state[0]:x}{(state[1] or 0) % (1 << 48):x}"
+
+
 def read_optional(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
     """A landed table that may be absent: absence gives an empty DataFrame, not an error."""
     try:

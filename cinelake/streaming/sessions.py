@@ -1,9 +1,8 @@
 """Streaming over the session log: ingest with re-sends, hourly and genre counts, viewer minutes.
 
-Event time for watermarks is the zoneless wall-clock time read as UTC, so windows
-align to wall-clock hours whatever the session time zone.  Deliveries arrive up to
-three weeks after the session starts; the watermark delay covers that horizon, so
-no row is dropped as late, while deduplication state for older sessions expires.
+Hours are wall-clock hours, whatever the session time zone.  A session counts however late
+it arrives and whatever times other rows carry, so the streams have no watermark.  The keys
+of the sessions seen stay in the state store; give it a disk-backed provider for long logs.
 """
 
 from __future__ import annotations
@@ -12,21 +11,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.calendar import session_date
 from cinelake.plans.catalog import CATALOG_CTES_SQL
 from cinelake.plans.star import STAR_CTES_SQL
 from cinelake.sources.keyed_table import KeyedTable, MergeOutcome
 from cinelake.streaming.sinks import SnapshotSink
 
-# How late a delivery may arrive after its session started, plus a day of margin.
-LATE_HORIZON = "22 days"
 
-
-def event_instant(ts: Column) -> Column:
-    """A zoneless wall-clock timestamp as the instant with the same UTC reading."""
-    return F.make_timestamp(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
-        F.date_part(F.lit("SECOND"), ts), F.lit("UTC"),
-    )
+def hour_start(ts: Column) -> Column:
+    """Start of the wall-clock hour; truncating a zoneless timestamp would go through the session's zone."""
+    return session_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):
@@ -50,12 +44,9 @@ def ingest_sessions(stream: DataFrame, table: KeyedTable, checkpoint: str, avail
 
 def hourly_sessions(stream: DataFrame, sink: SnapshotSink, checkpoint: str, available_now: bool = True):
     """Distinct sessions per wall-clock hour of watched_at, late rows included."""
-    start = F.date_trunc("hour", F.col("watched_at")).cast("timestamp_ntz")
-    rows = stream.select("session_id", start.alias("window_start")).withColumn(
-        "__ev", event_instant(F.col("window_start"))
-    )
-    deduped = rows.withWatermark("__ev", LATE_HORIZON).dropDuplicates(["session_id", "window_start", "__ev"])
-    counts = deduped.groupBy("window_start", "__ev").agg(F.count(F.lit(1)).alias("sessions"))
+    rows = stream.select("session_id", hour_start(F.col("watched_at")).alias("window_start"))
+    deduped = rows.dropDuplicates(["session_id", "window_start"])
+    counts = deduped.groupBy("window_start").agg(F.count(F.lit(1)).alias("sessions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sink.write(
@@ -74,10 +65,7 @@ def genre_watch_counts(stream: DataFrame, catalog: DataFrame, sink: SnapshotSink
                        available_now: bool = True):
     """Distinct sessions per genre from the stream joined to the static catalog."""
     genres = catalog.select("movie_id", "genre")
-    rows = stream.join(genres, "movie_id").select(
-        "session_id", "genre", event_instant(F.col("watched_at")).alias("__ev")
-    )
-    deduped = rows.withWatermark("__ev", LATE_HORIZON).dropDuplicates(["session_id", "genre", "__ev"])
+    deduped = stream.join(genres, "movie_id").select("session_id", "genre").dropDuplicates(["session_id", "genre"])
     counts = deduped.groupBy("genre").agg(F.count(F.lit(1)).alias("sessions"))
     return _run(counts.writeStream.outputMode("complete").foreachBatch(sink.write), checkpoint, available_now)
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake import jobs
 from cinelake.plans import reports as R
@@ -87,7 +88,17 @@ def test_failed_refresh_keeps_previous_tables(spark, tmp_dir):
     _landing(spark, src2, viewers=bad_viewers)
     with pytest.raises(StarValidationError):
         jobs.run_full_refresh(spark, src2)
-    assert p.ws.current("star") == good
+    assert Project(spark, src).star().path == good
+
+
+def test_refresh_loads_sessions_that_landed_since(spark, tmp_dir):
+    src = _landing(spark, tmp_dir)
+    before = {r[0]: r[1] for r in jobs.run_full_refresh(spark, src).collect()}
+    log = spark.read.parquet(f"{src}/watch_sessions.parquet")
+    more = log.withColumn("session_id", F.col("session_id") + 1000).collect()
+    spark.createDataFrame(more, log.schema).write.mode("append").parquet(f"{src}/watch_sessions.parquet")
+    after = {r[0]: r[1] for r in jobs.run_full_refresh(spark, src).collect()}
+    assert after == {name: n * (2 if "session" in name.lower() else 1) for name, n in before.items()}
 
 
 def test_reports_order_ties_and_null_minutes(spark, tmp_dir):

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
 
 from cinelake.plans import upsert
 from cinelake.plans.catalog import clean_catalog
@@ -63,8 +64,8 @@ def test_daily_merge_equals_latest_and_reruns_change_nothing(spark, tmp_dir):
     table = upsert.sessions_table(spark, tmp_dir + "/t")
     days = upsert.arrival_days(log)
     # Merge the first days, then resume with a new handle as after a restart.
-    for d in days[:3]:
-        table.merge(upsert.day_batch(log, d), f"day={d.isoformat()}")
+    first = upsert.merge_by_arrival_day(table, log.where(F.col("received_at") < F.lit(f"{days[3]} 00:00:00").cast("timestamp_ntz")))
+    assert len(first) == 3
     resumed = upsert.sessions_table(spark, tmp_dir + "/t")
     merged = upsert.merge_by_arrival_day(resumed, log)
     assert len(merged) == len(days) - 3
@@ -72,10 +73,23 @@ def test_daily_merge_equals_latest_and_reruns_change_nothing(spark, tmp_dir):
     assert got == latest(rows)
     again = upsert.sessions_table(spark, tmp_dir + "/t")
     assert upsert.merge_by_arrival_day(again, log) == []
-    assert again.merge(upsert.day_batch(log, days[0]), f"day={days[0].isoformat()}") is None
+    assert again.merge(upsert.day_batch(log, days[0]), first[0]) is None
     assert {r[0]: tuple(r) for r in again.read().collect()} == got
 
 
+def test_rows_that_land_later_for_a_merged_day_are_merged(spark, tmp_dir):
+    rows = made_up_log(span_days=2, late_days=(0,))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        table = upsert.sessions_table(spark, tmp_dir + "/t")
+        upsert.merge_by_arrival_day(table, spark.createDataFrame(rows[::2], SESSION_LOG))
+        upsert.merge_by_arrival_day(table, spark.createDataFrame(rows, SESSION_LOG))
+        assert {r[0]: tuple(r) for r in table.read().collect()} == latest(rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_stream_ingest_resumes_without_loss_or_doubles(spark, tmp_dir):
     rows = made_up_log(seed=11)
     landing = tmp_dir + "/log"
