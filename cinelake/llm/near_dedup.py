@@ -9,10 +9,12 @@
    a bucket is its centre, and each other node is compared with it on the full sets: a
    bucket of m nodes makes a star of m pairs, not m squared.
 4. Connected components merge what is linked.  Where the nodes around a centre are still in
-   several components, two of them may be alike though one is unlike the centre.  They must
-   then share a shingle that the centre lacks, as no set is smaller than the centre's.  So
-   the nodes around it are dealt into smaller buckets by such shingles.  How many such shingles two similar nodes share at least follows from their distance to the
-   centre; a node is dealt by as many of its own, in hash order, as that leaves (prefix filter).
+   several components, two of them may be alike though one is unlike the centre.  These nodes
+   get a second star around the node with the fewest shingles of its own: in a group of edited
+   copies that is the least edited one, which links most of the group.
+5. What is still apart is checked by exact bounds.  Similar nodes share one of their rarest
+   shingles (prefix filter), and their parity bitmaps differ in no more bits than their sets
+   may differ in shingles (bitmap filter).  Only pairs that pass both are compared in full.
 
 With 30 bands of 5 bins, a pair of similarity 0.8 shares no bucket in 7 of a million cases.
 
@@ -28,7 +30,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
@@ -38,6 +40,10 @@ from cinelake.sources.landing import read_landed
 
 BANDS, ROWS = 30, 5
 _BINS = BANDS * ROWS
+#: 64-bit words of a parity bitmap.
+_PARITY = 16
+#: A frequent shingle's nodes are spread over so many tasks.
+_SPREAD = 16
 _EDGES = np.array([(k << 64) // _BINS for k in range(_BINS)], np.uint64)
 
 
@@ -103,8 +109,14 @@ def _signed(documents: DataFrame, n: int) -> DataFrame:
     return slim.mapInArrow(rows, "doc_id long, n_shingles long, node long, bands array<long>")
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap with a bit for each odd count of hashes; one more hash changes one bit."""
+    bits = np.bincount((hashes & np.uint64(64 * _PARITY - 1)).astype(np.int64), minlength=64 * _PARITY) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _node_sets(documents: DataFrame, n: int) -> DataFrame:
-    """Per text its node and whole set."""
+    """Per text its node, whole set and parity bitmap."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,31 +124,72 @@ def _node_sets(documents: DataFrame, n: int) -> DataFrame:
                 found = [s for s in _sets(batch.column("text").slice(start, 256), n) if len(s)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_node(s) for s in found], pa.int64()),
-                     pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
-                    ["node", "shingles"],
+                     pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
+                     pa.array([_parity(s) for s in found], pa.list_(pa.int64()))],
+                    ["node", "shingles", "parity"],
                 )
 
-    return documents.select("text").mapInArrow(rows, "node long, shingles array<long>")
+    return documents.select("text").mapInArrow(rows, "node long, shingles array<long>, parity array<long>")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
+    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
+    shared = F.size(F.array_intersect("sa", "sb"))
+    enough = shared * 100 >= (F.size("sa") + F.size("sb") - shared) * percent
+    return pairs.join(first, "a").join(second, "b").where(enough).select("a", "b")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each node is as similar to its centre, and the shingles to deal it by."""
-    centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("sc"))
-    both = pairs.join(sets, "node").join(centre, "centre").withColumn("own", F.array_except("shingles", "sc"))
-    own, sizes = F.size("own"), F.size("shingles") + F.size("sc")
-    shared = F.size("shingles") - own
-    apart = own + F.size("sc") - shared
-    least = F.floor((apart - sizes * (100 - percent) / (100 + percent)) / 2)
-    prefix = F.slice("own", F.lit(1), own - F.greatest(least, F.lit(1)).cast("int") + 1)
-    return both.select("centre", "node", (shared * 100 >= (sizes - shared) * percent).alias("linked"), prefix.alias("prefix"))
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    named = nodes.join(components.withColumnRenamed("id", "node"), "node", "left")
+    return named.withColumn("component", F.coalesce("component", "node"))
 
 
-def _mixed(members: DataFrame, components: DataFrame, key: str) -> DataFrame:
-    """The members of those buckets that hold more than one component."""
-    named = members.join(components.withColumnRenamed("id", "node"), "node", "left")
-    named = named.withColumn("component", F.coalesce("component", "node"))
-    several = named.groupBy(key).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    return named.drop("component").join(several.select(key), key)
+def _mixed(members: DataFrame, key: str) -> DataFrame:
+    """The members (with component) of those groups that hold more than one component."""
+    several = members.groupBy(key).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return members.join(several.select(key), key)
+
+
+def _ranked(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per node its set's size and the shingles that other ``nodes`` have too, rarest first."""
+    own = sets.join(nodes, "node", "left_semi")
+    each = own.select("node", F.explode("shingles").alias("shingle"))
+    found_in = each.groupBy("shingle").agg(F.count("*").alias("f")).where("f > 1")
+    common = each.join(found_in, "shingle").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("f", "shingle"))).alias("common")
+    )
+    return own.select("node", "parity", F.size("shingles").alias("n")).join(common, "node")
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and bitmaps of two nodes (n, parity and m, other) allow a link."""
+    bits = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("other")[k])) for k in range(_PARITY))
+    near = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
+    return near & (bits * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent))
+
+
+def _candidates(ranked: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that the exact bounds allow.
+
+    In each bucket the nodes outside its largest component are paired with the others.
+    """
+    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    rare = F.col("n") - F.size("common")
+    dealt = ranked.withColumn("key", F.slice("common", F.lit(1), F.greatest(prefix - rare, F.lit(0)).cast("int")))
+    dealt = _with_component(dealt.drop("common"), components)
+    dealt = _mixed(dealt.withColumn("key", F.explode("key.shingle")), "key")
+    parts = dealt.groupBy("key", "component").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
+    outside = dealt.join(largest, "key").where("component <> largest").select(
+        "key", F.col("node").alias("a"), F.col("component").alias("apart"), F.col("n").alias("m"),
+        F.col("parity").alias("other"), F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))).alias("part"),
+    )
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(_SPREAD)).cast("int"))
+    same = (dealt["key"] == outside["key"]) & (dealt["part"] == outside["part"])
+    pairs = dealt.join(outside, same & (F.col("component") != F.col("apart")) & _may_be_similar(percent))
+    return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -164,27 +217,22 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
     sizes = sets.select("node", F.size("shingles").alias("n"))
     smallest = buckets.join(sizes, "node").groupBy("band").agg(F.min(F.struct("n", "node")).alias("least"))
     stars = buckets.join(smallest.select("band", F.col("least.node").alias("centre")), "band")
-    pairs = stars.where("node <> centre").select("centre", "node").distinct()
-    compared = scratch.save(_compared(pairs, sets, percent), "compared")
-    links = compared.where("linked").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    stars = scratch.save(stars.where("node <> centre").select("centre", "node").distinct(), "stars")
+    links = scratch.save(_links(stars.toDF("a", "b"), sets, percent), "links-0")
     components = connected_components(links, scratch, "components-0")
-    dealt = _mixed(compared, components, "centre").select("centre", "node", F.explode("prefix").alias("shingle"))
-    rest = dealt.select(F.xxhash64("centre", "shingle").alias("band"), "node")
-    centres, k = 4, 1
-    while True:
-        rest = scratch.save(_mixed(rest, components, "band"), f"buckets-{k}")
-        if rest.isEmpty():
-            break
-        order = Window.partitionBy("band").orderBy("node")
-        first = rest.withColumn("r", F.row_number().over(order)).where(F.col("r") <= centres)
-        pairs = rest.join(first.select("band", F.col("node").alias("centre")), "band").where("node <> centre")
-        pairs = pairs.select(F.least("node", "centre").alias("centre"), F.greatest("node", "centre").alias("node"))
-        new = _compared(pairs.distinct(), sets, percent).where("linked")
-        new = scratch.save(new.select(F.col("centre").alias("a"), F.col("node").alias("b")), f"links-{k}")
-        links = links.union(new)
-        components = connected_components(links, scratch, f"components-{k}")
-        rest = rest.join(first.select("band", "node"), ["band", "node"], "left_anti")
-        centres, k = centres * 4, k + 1
+
+    stars = scratch.save(_mixed(_with_component(stars, components), "centre"), "mixed-stars")
+    ranked = scratch.save(_ranked(stars.select("node").distinct(), sets), "ranked")
+    own = ranked.select("node", (F.col("n") - F.size("common")).alias("own"))
+    inner = stars.join(own, "node").groupBy("centre").agg(F.min(F.struct("own", "node"))["node"].alias("a"))
+    pairs = stars.join(inner, "centre").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    for k in (1, 2):
+        links = scratch.save(_links(pairs, sets, percent), f"links-{k}")
+        if not links.isEmpty():
+            known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.union(links), scratch, f"components-{k}")
+        if k == 1:
+            pairs = scratch.save(_candidates(ranked, components, percent), "candidates")
     scratch.drop("sets", "buckets")
 
     grouped = signed.select("doc_id", "n_shingles", "node").join(
