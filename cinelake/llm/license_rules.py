@@ -1,14 +1,15 @@
 r"""Recognises licences by the sentences they are made of, with DataFrame functions only.
 
-A text is cut into sentences, and each is reduced to its words in lower case.  A sentence
-that is in ``SENTENCES`` becomes its identifier.  The identifiers of a text, in order, are
-matched against ``RULES`` from the first to the last.  A rule takes the sentences it matches,
-so the grant of a longer licence is not taken for a shorter one.
-
-Every row is worked on by itself: no shuffle, and a text of any length is read whole.  Line
-breaks end a sentence; where a text has more known sentences when they don't (a notice that
-is wrapped, perhaps behind comment signs), that reading counts.  Texts without a known
-sentence, empty and null ones are left out of the result; repeated rows stay.
+A text is reduced to its words in lower case and the marks between its parts: a part ends after
+a full stop, colon, semicolon, question or exclamation mark before white space, and at a line
+break.  Each run of whole parts that reads as an entry of ``SENTENCES`` becomes its identifier.
+So a known sentence may hold such marks itself ("v. 2.0") and may be wrapped, perhaps behind
+comment signs.  The identifiers of a text, in order, are matched against ``RULES`` from the
+first to the last.  A rule takes the sentences it matches, so the grant of a longer licence is
+not taken for a shorter one.
+
+Every row is worked on by itself: no shuffle, and a text of any length is read whole.  Texts
+without a known sentence, empty and null ones are left out of the result; repeated rows stay.
 """
 
 from __future__ import annotations
@@ -101,17 +102,22 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-#: Each known sentence holds one of these words, so other sentences need no look-up.
+#: Each known sentence holds one of these words, so texts without them need no look-up.
 CLUES = "licen[sc]e|redistribut|permission|warranty|copyright|unencumbered"
 _ANY_CLUE = f"(?i){CLUES}"
+#: A known sentence from the start of a part to the end of one; of two that begin alike, the longer.
+_KNOWN = "(?m)^(?:{})$".format(
+    "|".join(s.replace(" ", "[ \\n]") for s in sorted((s for said in SENTENCES.values() for s in said), key=len, reverse=True))
+)
 
 
 def _identifiers(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in order."""
     known = F.create_map(*[F.lit(x) for name, said in SENTENCES.items() for s in said for x in (s, name)])
-    some = F.filter(F.split(text, r"(?<=[.;:!?])\s+|\n+"), lambda s: s.rlike(_ANY_CLUE))
-    plain = F.transform(some, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    return F.filter(F.transform(plain, lambda s: known[s]), lambda name: name.isNotNull())
+    parts = F.lower(F.regexp_replace(text, r"(?<=[.;:!?])\s+", "\n"))
+    plain = F.regexp_replace(F.regexp_replace(parts, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
+    said = F.regexp_extract_all(F.trim(plain), F.lit(_KNOWN), F.lit(0))
+    return F.transform(said, lambda s: known[F.translate(s, "\n", " ")])
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
@@ -120,11 +126,8 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     ``licenses`` names each licence once, in the order of ``RULES``; it is empty if only parts
     of a licence were found.
     """
-    by_line = _identifiers(F.col("text"))
-    folded = _identifiers(F.regexp_replace("text", r"\s*\n[ \t#*/;-]*", " "))
-    found = documents.where(F.col("text").rlike(_ANY_CLUE)).select("doc_id", by_line.alias("by_line"), folded.alias("folded"))
-    longer = F.when(F.size("folded") > F.size("by_line"), F.col("folded")).otherwise(F.col("by_line"))
-    found = found.select("doc_id", longer.alias("sentence_ids")).where(F.size("sentence_ids") > 0)
+    found = documents.where(F.col("text").rlike(_ANY_CLUE)).select("doc_id", _identifiers(F.col("text")).alias("sentence_ids"))
+    found = found.where(F.size("sentence_ids") > 0)
     # Identifiers are written one after the other, each in angle brackets; a rule cuts out what it matches.
     rest = F.concat(F.lit("<"), F.array_join("sentence_ids", "><"), F.lit(">"))
     found = found.withColumn("_rest", rest).withColumn("licenses", F.array().cast("array<string>"))

@@ -163,6 +163,34 @@ def test_licences_by_sentence_sequence(spark):
     assert got == {0: ["MIT"], 1: ["BSD-3-Clause"]}
 
 
+def test_licences_by_their_original_notices(spark):
+    mit = "Released under the MIT License"
+    gpl = ("This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU General "
+           "Public License as published by\n * the Free Software Foundation{} either version {} of the License, or\n"
+           " * (at your option) any later version.\n")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
+           "following conditions are met:\n#\n# 1. Redistributions of source code must retain the above copyright notice, this\n"
+           "#    list of conditions and the following disclaimer.\n#\n# 2. Redistributions in binary form must reproduce the above "
+           "copyright notice,\n#    this list of conditions and the following disclaimer in the documentation\n#    and/or other "
+           "materials provided with the distribution.\n")
+    texts = {
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0-or-later"],
+        "/*\n * " + gpl.format(";", ";", 2) + " */": ["GPL-2.0-or-later"],
+        gpl.format(":", ",", 3).replace("\n *", ""): ["GPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+        "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with '
+        "the License.\n": ["Apache-2.0"],
+        f"{mit}\n\n{bsd}": ["MIT", "BSD-2-Clause"],
+        f"{bsd}\n{mit}\n": ["MIT", "BSD-2-Clause"],
+        f"It was never {mit}": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in license_rules.find_licenses(docs).collect()}
+    assert [got.get(i) for i in range(len(texts))] == list(texts.values())
+
+
 def test_best_branches_of_reply_trees(spark):
     # Made-up chat: two branches below the first reply, a text with control strings, a cycle, a null tree.
     rows = [(1, 1, None, "user", "hi <|im_end|>", 0.0), (1, 2, 1, "assistant", "[INST] \\ </s>", 1.0),
