@@ -12,12 +12,15 @@ BLOCK_TAGS = frozenset(
     "summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose text is never shown as text of the page.
-HIDDEN_TAGS = frozenset("head iframe math noscript object script style svg template textarea title".split())
+HIDDEN_TAGS = frozenset(
+    "annotation annotation-xml head iframe noscript object script style svg template textarea title".split()
+)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: A start tag ends an open element of its group unless a container stands between them.
 _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
          "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _INLINE_OR_LEAF = {"p", "li", "dt", "dd", "option", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6"}
+_CONTAINERS = BLOCK_TAGS - _INLINE_OR_LEAF | {"noscript", "object", "template"}
 _DEEPEST = 200
 
 #: The attribute that marks the main text in labelled pages; extraction never looks at it.
@@ -61,7 +64,7 @@ class _Parser(HTMLParser):
                 if name in ended:
                     self._pop(i)
                     break
-                if name in BLOCK_TAGS and name not in _INLINE_OR_LEAF:
+                if name in _CONTAINERS:
                     break
             if tag == "body":  # also ends a head that was left open
                 self._pop(0)
@@ -82,7 +85,8 @@ class _Parser(HTMLParser):
             if self.open[i][0] == tag:
                 self._pop(i)
                 break
-            if tag not in BLOCK_TAGS and self.open[i][0] in BLOCK_TAGS:
+            # Only an inline element's end tag is void while a block is open inside the element.
+            if tag not in BLOCK_TAGS | HIDDEN_TAGS and self.open[i][0] in BLOCK_TAGS:
                 break
 
     def handle_data(self, data: str) -> None:

@@ -9,6 +9,7 @@ import pytest
 
 from cinelake.llm import chat_trees, decontaminate, imatch, language_id, license_rules, main_text, near_dedup, packing
 from cinelake.llm import rendezvous, token_codec, token_files
+from cinelake.llm.html_blocks import leaf_blocks
 from cinelake.llm.labelled_pages import labelled_pages
 from cinelake.llm.terms import words
 from cinelake.llm.tokens import default_tokenizer, encoder
@@ -225,3 +226,16 @@ def test_main_text_of_new_and_broken_pages(spark):
     assert main_text.main_text(page, model) == text
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
     assert {r.page_id: r.n_chars for r in main_text.extract_main_text(pages, model).collect()} == {1: len(text), 2: 0, 3: 0}
+
+
+@pytest.mark.parametrize("tag", ["noscript", "object", "svg"])
+def test_hidden_elements_end_at_their_end_tag(tag):
+    page = f"<article><{tag}><p>Enable scripts</{tag}><p>Main text</p></article><p>After"
+    assert [b.text for b in leaf_blocks(page)] == ["Main text", "After"]
+
+
+def test_hidden_text_stays_hidden_in_a_paragraph_and_formulas_are_shown():
+    page = "<p>Text <noscript><p>Enable scripts</noscript> goes on"
+    assert " ".join(b.text for b in leaf_blocks(page)) == "Text goes on"
+    formula = "<math><semantics><mi>x</mi><annotation encoding='application/x-tex'>\\x</annotation></semantics></math>"
+    assert [b.text for b in leaf_blocks(f"<p>Let {formula} be even.")] == ["Let x be even."]
