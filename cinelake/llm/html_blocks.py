@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -21,73 +24,119 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "opti
          "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _INLINE_OR_LEAF = {"p", "li", "dt", "dd", "option", "td", "th", "tr", "h1", "h2", "h3", "h4", "h5", "h6"}
 _CONTAINERS = BLOCK_TAGS - _INLINE_OR_LEAF | {"noscript", "object", "template"}
-_DEEPEST = 200
+#: Words in class, id and role that tell what an element is for.
+_PURPOSE = {
+    "around": "nav|navigation|menu|menubar|footer|header|masthead|topbar|toolbar|breadcrumbs?|pagination|pager|logo|toc",
+    "beside": "sidebar|aside|widget|related|recommended|recommendations|trending|complementary|more",
+    "advert": "ads?|advert|advertisement|advertising|sponsor|sponsored|promo|promotion|banner",
+    "notice": "cookies?|consent|notice|alert|popup|modal|overlay|gdpr|disclaimer|copyright|legal",
+    "reader": "comments?|reply|replies|discussion|disqus|respond|feedback|reviews?",
+    "action": "share|sharing|social|subscribe|subscription|newsletter|signup|login|search|form|follow|buttons?|tags",
+    "text": "article|content|post|entry|story|text|body|main|blog|prose",
+}
+_PURPOSES = [(name, re.compile(rf"(?<![a-z])(?:{words})(?![a-z])")) for name, words in _PURPOSE.items()]
+_OWN_TAGS = frozenset("article main section nav header footer aside form button ul ol table figure blockquote pre".split())
+_INLINE_TAGS = frozenset("a b em font i small span strong u".split())
 
 #: The attribute that marks the main text in labelled pages; extraction never looks at it.
 LABEL = "data-main"
 
 
+class Ancestors(NamedTuple):
+    """What the elements around a block tell of it; as small for a thousand elements as for one."""
+
+    tags: frozenset[str] = frozenset()  # of those in _OWN_TAGS
+    purposes: frozenset[str] = frozenset()
+    nearest: str = "none"  # purpose
+    leaf: str = "none"  # tag of the innermost element that isn't inline
+
+
 class Block(NamedTuple):
     text: str
     link_chars: int
-    ancestors: tuple[tuple[str, str], ...]  # tag, and class, id and role in one string; outermost first
+    ancestors: Ancestors
     is_main: bool  # only known in labelled pages
 
 
+@functools.lru_cache(maxsize=20_000)
+def _purposes(names: str) -> tuple[str, ...]:
+    return tuple(purpose for purpose, pattern in _PURPOSES if pattern.search(names))
+
+
+@functools.lru_cache(maxsize=20_000)
+def _inside(around: Ancestors, tag: str, purposes: tuple[str, ...]) -> Ancestors:
+    """The ancestors of what stands in an element, from those of the element."""
+    return Ancestors(
+        around.tags | {tag} if tag in _OWN_TAGS else around.tags,
+        around.purposes.union(purposes),
+        purposes[-1] if purposes else around.nearest,
+        around.leaf if tag in _INLINE_TAGS else tag,
+    )
+
+
+@functools.lru_cache(maxsize=1000)
+def _kinds(tag: str) -> tuple[str, ...]:
+    return tag, *["any block"] * (tag in BLOCK_TAGS), *["any container"] * (tag in _CONTAINERS)
+
+
 class _Parser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        self.open: list[tuple[str, Ancestors, bool]] = []  # tag, ancestors of what stands inside, is_main
+        # Where in ``open`` the elements of a tag or kind stand, so that no search grows with the depth.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.hidden = self.links = self.link_chars = 0
         self.parts: list[str] = []
         self.blocks: list[Block] = []
 
+    def _around(self) -> tuple[Ancestors, bool]:
+        return self.open[-1][1:] if self.open else (Ancestors(), False)
+
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            ancestors = tuple((tag, names) for tag, names, _ in self.open)
-            self.blocks.append(Block(text, self.link_chars, ancestors, any(m for *_, m in self.open)))
+            self.blocks.append(Block(text, self.link_chars, *self._around()))
         self.parts, self.link_chars = [], 0
 
+    def _last(self, kind: str) -> int:
+        return self.places[kind][-1] if self.places[kind] else -1
+
     def _pop(self, to: int) -> None:
-        for tag, *_ in self.open[to:]:
+        while len(self.open) > to:
+            tag = self.open.pop()[0]
+            for kind in _kinds(tag):
+                self.places[kind].pop()
             self.hidden -= tag in HIDDEN_TAGS
             self.links -= tag == "a"
-        del self.open[to:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
-            ended = _ENDS.get(tag, {"p"})
-            for i in range(len(self.open) - 1, -1, -1):
-                name = self.open[i][0]
-                if name in ended:
-                    self._pop(i)
-                    break
-                if name in _CONTAINERS:
-                    break
+            ended = max(map(self._last, _ENDS.get(tag, {"p"})))
+            if ended > self._last("any container"):
+                self._pop(ended)
             if tag == "body":  # also ends a head that was left open
                 self._pop(0)
         elif tag == "br":
             self.parts.append(" ")
-        if tag in _VOID_TAGS or len(self.open) >= _DEEPEST:
+        if tag in _VOID_TAGS:
             return
         named = dict(attrs)
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role")).strip().lower()
-        self.open.append((tag, names, LABEL in named))
+        around, is_main = self._around()
+        for kind in _kinds(tag):
+            self.places[kind].append(len(self.open))
+        self.open.append((tag, _inside(around, tag, _purposes(names)), is_main or LABEL in named))
         self.hidden += tag in HIDDEN_TAGS
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._pop(i)
-                break
-            # Only an inline element's end tag is void while a block is open inside the element.
-            if tag not in BLOCK_TAGS | HIDDEN_TAGS and self.open[i][0] in BLOCK_TAGS:
-                break
+        at = self._last(tag)
+        # Only an inline element's end tag is void while a block is open inside the element.
+        if at >= 0 and (tag in BLOCK_TAGS or tag in HIDDEN_TAGS or at > self._last("any block")):
+            self._pop(at)
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:

@@ -12,7 +12,6 @@ pages without main text, give an empty text.  Nothing is cut off or left out by
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,24 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.html_blocks import Block, leaf_blocks
+from cinelake.llm.html_blocks import Ancestors, Block, leaf_blocks
 from cinelake.llm.labelled_pages import labelled_pages
 from cinelake.sources.landing import read_landed
 
-#: Words in class, id and role that tell what an element is for.
-_PURPOSE = {
-    "around": "nav|navigation|menu|menubar|footer|header|masthead|topbar|toolbar|breadcrumbs?|pagination|pager|logo|toc",
-    "beside": "sidebar|aside|widget|related|recommended|recommendations|trending|complementary|more",
-    "advert": "ads?|advert|advertisement|advertising|sponsor|sponsored|promo|promotion|banner",
-    "notice": "cookies?|consent|notice|alert|popup|modal|overlay|gdpr|disclaimer|copyright|legal",
-    "reader": "comments?|reply|replies|discussion|disqus|respond|feedback|reviews?",
-    "action": "share|sharing|social|subscribe|subscription|newsletter|signup|login|search|form|follow|buttons?|tags",
-    "text": "article|content|post|entry|story|text|body|main|blog|prose",
-}
-_PURPOSES = [(name, re.compile(rf"(?<![a-z])(?:{words})(?![a-z])")) for name, words in _PURPOSE.items()]
-_OWN_TAGS = frozenset("article main section nav header footer aside form button ul ol table figure blockquote pre".split())
-
-
 class Model(NamedTuple):
     weights: dict[str, tuple[float, float]]  # by feature, for "not main" and "main"
     moves: np.ndarray  # from label to label
@@ -46,15 +31,9 @@ class Model(NamedTuple):
 
 
 @functools.lru_cache(maxsize=20_000)
-def _ancestor_features(ancestors: tuple[tuple[str, str], ...]) -> tuple[str, ...]:
-    found, nearest = {f"in {tag}" for tag, _ in ancestors if tag in _OWN_TAGS}, "none"
-    for _, names in ancestors:
-        for purpose, pattern in _PURPOSES if names else ():
-            if pattern.search(names):
-                found.add(f"for {purpose}")
-                nearest = purpose
-    blocks = [tag for tag, _ in ancestors if tag not in ("b", "i", "em", "strong", "span", "a", "u", "small", "font")]
-    return *sorted(found), f"nearest {nearest}", f"leaf {blocks[-1] if blocks else 'none'}"
+def _ancestor_features(ancestors: Ancestors) -> tuple[str, ...]:
+    found = [f"in {tag}" for tag in ancestors.tags] + [f"for {purpose}" for purpose in ancestors.purposes]
+    return *sorted(found), f"nearest {ancestors.nearest}", f"leaf {ancestors.leaf}"
 
 
 def features(block: Block) -> tuple[str, ...]:

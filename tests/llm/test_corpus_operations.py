@@ -239,3 +239,12 @@ def test_hidden_text_stays_hidden_in_a_paragraph_and_formulas_are_shown():
     assert " ".join(b.text for b in leaf_blocks(page)) == "Text goes on"
     formula = "<math><semantics><mi>x</mi><annotation encoding='application/x-tex'>\\x</annotation></semantics></math>"
     assert [b.text for b in leaf_blocks(f"<p>Let {formula} be even.")] == ["Let x be even."]
+
+
+def test_deeply_nested_pages_keep_ancestors_and_hidden_text():
+    deep = "<div>" * 3000
+    page = f"<article>{deep}<script>x</script><p>Main text</p><div class='comments'><p>I like it.</p></div>{deep}<style>y</style>End"
+    blocks = leaf_blocks(page)
+    assert [b.text for b in blocks] == ["Main text", "I like it.", "End"]
+    assert [b.ancestors.purposes for b in blocks] == [set(), {"reader"}, set()]
+    assert all(b.ancestors.tags == {"article"} for b in blocks)
