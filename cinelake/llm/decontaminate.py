@@ -13,13 +13,18 @@ answer.
 
 A passage is twice as long as the longest item and starts every half, so each occurrence
 lies whole in one passage.  Texts are read whole; null and empty ones hold nothing.  Case
-and punctuation are ignored.  Items of fewer than ``LEAST_WORDS`` words are ordinary
-phrases, not evidence of a leak, and are left out.  Null items are ignored and repeated
-items with the same id reported once.
+and punctuation are ignored.  In scripts written without spaces each character is a word.
+
+Items of fewer than ``LEAST_WORDS`` words are too short for a score.  They are found by their
+exact word sequence; where question and answer are given apart, the answer must follow the
+question no further off than the longest item is long.  Null items and those without a word
+are ignored, and repeated items with the same id reported once.
 """
 
 from __future__ import annotations
 
+import functools
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.terms import PUNCTUATION, shingles, words
+from cinelake.llm.terms import PUNCTUATION, Words, sequences, shingles, words
 from cinelake.sources.landing import read_landed
 
 #: Items in one index, which is sent to every task; more items take more passes.
@@ -44,8 +49,26 @@ _K1, _B = 1.2, 0.75
 _FOUND = "item_id long, score double, question_overlap double, answer_overlap double"
 
 
+class Short(NamedTuple):
+    """An item of few words, by the hashes of its word sequences."""
+
+    item: int  # its number
+    parts: list[int]  # question and answer, or the whole
+    size: int  # words in the first part
+
+
+class Statistics(NamedTuple):
+    """What weights depend on, over the scored items of all indexes."""
+
+    items: int
+    words: int
+    longest: int
+    terms: np.ndarray  # sorted hashes
+    found_in: np.ndarray  # items that hold the term
+
+
 class Index(NamedTuple):
-    item_ids: list[int]
+    item_ids: list[int]  # the scored items, then the short ones
     questions: list[np.ndarray]  # hashes of the words
     answers: list[np.ndarray]
     vocabulary: np.ndarray  # sorted hashes of the items' terms
@@ -54,22 +77,60 @@ class Index(NamedTuple):
     terms: list[np.ndarray]  # by block, its terms
     weights: list[np.ndarray]  # by block, the weight of its terms in its items
     half: int  # words between the starts of passages
+    short: list[Short]
+    sequences: dict[int, np.ndarray]  # by number of words, the hashes of the short items' parts
 
 
-def build_index(items: list[tuple[int, str, str]]) -> Index:
-    """An index of (item_id, question, answer)."""
-    parts = [_hashes([item[k] for item in items]) for k in (1, 2)]
+def _parts(items: list[tuple[int, str | None, str]]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The words of questions and answers.
+
+    Where there is no question, the last third of the words, at least three, stands for the
+    answer; a short item is not split.
+    """
+    questions, answers = (_hashes([item[k] for item in items]) for k in (1, 2))
+    for i, (_, question, _) in enumerate(items):
+        n = len(answers[i])
+        if question is None and n >= LEAST_WORDS:
+            questions[i], answers[i] = np.split(answers[i], [n - max(3, n // 3)])
+    return questions, answers
+
+
+def add_statistics(total: Statistics | None, items: list[tuple[int, str | None, str]]) -> Statistics:
+    """``total`` with ``items`` counted in."""
+    whole = [w for w in map(np.concatenate, zip(*_parts(items))) if len(w) >= LEAST_WORDS]
+    terms, found_in = np.unique(np.concatenate([*map(np.unique, whole), np.zeros(0, np.uint64)]), return_counts=True)
+    sizes = [len(w) for w in whole]
+    own = Statistics(len(whole), sum(sizes), max(sizes, default=0), terms, found_in)
+    if total is None:
+        return own
+    terms, at = np.unique(np.concatenate([total.terms, own.terms]), return_inverse=True)
+    found_in = np.bincount(at, np.concatenate([total.found_in, own.found_in]), len(terms)).astype(np.int64)
+    return Statistics(total.items + own.items, total.words + own.words, max(total.longest, own.longest), terms, found_in)
+
+
+def build_index(items: list[tuple[int, str | None, str]], total: Statistics) -> Index:
+    """An index of (item_id, question, answer); without a question, the answer is the whole item."""
+    parts = _parts(items)
     whole = [np.concatenate(pair) for pair in zip(*parts)]
     kept = sorted((i for i, w in enumerate(whole) if len(w) >= LEAST_WORDS), key=lambda i: len(whole[i]))
+    few = [i for i, w in enumerate(whole) if 0 < len(w) < LEAST_WORDS]
+    short, by_size = [], defaultdict(list)
+    for number, i in enumerate(few, len(kept)):
+        own = [part[i] for part in parts if len(part[i])]
+        keys = [int(sequences(part, len(part))[0]) for part in own]
+        short.append(Short(number, keys, len(own[0])))
+        for part, key in zip(own, keys):
+            by_size[len(part)].append(key)
+    ids = [items[i][0] for i in kept + few]
     whole = [whole[i] for i in kept]
     vocabulary = np.unique(np.concatenate([*whole, np.zeros(0, np.uint64)]))
     counts = np.zeros((len(vocabulary), len(kept)), np.float32)
     for column, terms in enumerate(whole):
         np.add.at(counts[:, column], np.searchsorted(vocabulary, terms), 1)
-    found_in = (counts > 0).sum(axis=1, keepdims=True)
-    rarity = np.log(1 + (len(kept) - found_in + 0.5) / (found_in + 0.5))
+    found_in = total.found_in[np.searchsorted(total.terms, vocabulary)][:, None]
+    rarity = np.log(1 + (total.items - found_in + 0.5) / (found_in + 0.5))
     length = counts.sum(axis=0)
-    norm = _K1 * (1 - _B + _B * length / max(length.mean() if len(kept) else 0, 1))
+    norm = _K1 * (1 - _B + _B * length / max(total.words / max(total.items, 1), 1))
     weights = rarity * counts * (_K1 + 1) / (counts + norm)
     weights = (weights / weights.sum(axis=0)).astype(np.float32)
     blocks = [weights[:, i : i + ITEMS_PER_BLOCK] for i in range(0, len(kept), ITEMS_PER_BLOCK)]
@@ -77,7 +138,7 @@ def build_index(items: list[tuple[int, str, str]]) -> Index:
     maybe = np.zeros(1 << 16, bool)
     maybe[vocabulary >> np.uint64(48)] = True
     return Index(
-        [items[i][0] for i in kept],
+        ids,
         [parts[0][i] for i in kept],
         [parts[1][i] for i in kept],
         vocabulary,
@@ -85,23 +146,50 @@ def build_index(items: list[tuple[int, str, str]]) -> Index:
         np.stack([b.max(axis=1) for b in blocks], axis=1) if blocks else np.zeros((0, 0), np.float32),
         used,
         [b[u] for b, u in zip(blocks, used)],
-        max(16, int(length.max())) if len(kept) else 16,
+        max(16, total.longest),
+        short,
+        {size: np.array(keys, np.uint64) for size, keys in by_size.items()},
     )
 
 
 def _hashes(texts: list[str]) -> list[np.ndarray]:
     return [
         run.hashes[a:b]
-        for run in words(pa.array(texts, pa.string()), PUNCTUATION)
+        for run in words(pa.array(texts, pa.string()), PUNCTUATION, by_character=True)
         for a, b in zip(run.bounds[:-1], run.bounds[1:])
     ]
 
 
+def _short_items(run: Words, index: Index) -> Iterator[tuple[int, int]]:
+    """Text and item for each short item in a text of the run."""
+    places: dict[int, np.ndarray] = {}
+    for size, wanted in index.sequences.items():
+        found = sequences(run.hashes, size)
+        at = np.flatnonzero(np.isin(found, wanted))
+        at = at[np.searchsorted(run.bounds, at, "right") == np.searchsorted(run.bounds, at + size - 1, "right")]
+        at = at[np.argsort(found[at], kind="stable")]
+        keys, starts = np.unique(found[at], return_index=True)
+        places.update(zip(keys.tolist(), np.split(at, starts[1:])))
+    for item, parts, size in index.short:
+        if not all(key in places for key in parts):
+            continue
+        at = places[parts[0]]
+        text = np.searchsorted(run.bounds, at, "right") - 1
+        if len(parts) > 1:
+            answers = np.append(places[parts[1]], len(run.hashes) + index.half)
+            answer = answers[np.searchsorted(answers, at + size)]
+            text = text[(answer <= at + size + index.half) & (answer < run.bounds[text + 1])]
+        for t in np.unique(text).tolist():
+            yield t, item
+
+
 def search(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, float, float]]:
     """Leaks as (number of the text, number of the item, score, question and answer overlap)."""
     if not index.item_ids:
         return
-    for run in words(texts, PUNCTUATION):
+    for run in words(texts, PUNCTUATION, by_character=True):
+        for t, i in sorted(_short_items(run, index)):
+            yield run.first + t, i, 1.0, 1.0, 1.0
         known = np.flatnonzero(index.maybe[run.hashes >> np.uint64(48)])
         term = np.searchsorted(index.vocabulary, run.hashes[known])
         term[term == len(index.vocabulary)] = 0
@@ -145,24 +233,25 @@ def _share(part: np.ndarray, hashes: np.ndarray) -> float:
 
 
 def indexes(items: DataFrame) -> Iterator[Index]:
-    """One index for each ``ITEMS_PER_INDEX`` items or so of ``items``.
+    """One index for each ``ITEMS_PER_INDEX`` items or so of ``items``, weighted by the statistics of all.
 
-    ``items`` has item_id and either question and answer, or text; the last third of a
-    text's words, at least three, then stands for the answer.
+    ``items`` has item_id and either question and answer, or text.
     """
     if {"question", "answer"} <= set(items.columns):
         sides = items.select("item_id", F.coalesce("question", F.lit("")), F.coalesce("answer", F.lit("")))
     else:
-        split = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
-        n = F.greatest(F.lit(3), (F.size(split) / 3).cast("int"))
-        head = F.greatest(F.size(split) - n, F.lit(0))
-        cut = [F.array_join(F.slice(split, 1, head), " "), F.array_join(F.slice(split, head + 1, n), " ")]
-        sides = items.where("text is not null").select("item_id", *cut)
+        sides = items.where("text is not null").select("item_id", F.lit(None).cast("string"), "text")
     sides = sides.toDF("item_id", "question", "answer").distinct()
     passes = -(-sides.count() // ITEMS_PER_INDEX)
-    for k in range(passes):
-        own = sides.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == k)
-        yield build_index(sorted(map(tuple, own.collect()), key=repr))
+
+    def parts() -> Iterator[list[tuple[int, str | None, str]]]:
+        for k in range(passes):
+            own = sides.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(passes)) == k)
+            yield sorted(map(tuple, own.collect()), key=repr)
+
+    total = functools.reduce(add_statistics, parts(), None)
+    for part in parts():
+        yield build_index(part, total)
 
 
 def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:

@@ -25,6 +25,14 @@ _VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[_LO
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
+#: Characters by their first code point: of a script written without spaces (each is a word), between words, or other.
+_KINDS = [(0, ""), (0x0E00, "word"), (0x10A0, ""), (0x1780, "word"), (0x1800, ""), (0x2E80, "word"), (0x3000, "between"),
+          (0x3040, "word"), (0x3130, ""), (0x3190, "word"), (0xA000, ""), (0xF900, "word"), (0xFB00, ""),
+          (0xFF01, "between"), (0xFF10, ""), (0xFF1A, "between"), (0xFF21, ""), (0xFF3B, "between"), (0xFF41, ""),
+          (0xFF5B, "between"), (0xFF66, "word"), (0xFFA0, ""), (0x20000, "word"), (0x32400, "")]
+_KIND_STARTS = np.array([k for k, _ in _KINDS])
+_ALONE, _BETWEEN = (np.array([name == own for _, name in _KINDS]) for own in ("word", "between"))
+
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -56,8 +64,12 @@ class Words(NamedTuple):
     hashes: np.ndarray  # uint64, A-Z as a-z
 
 
-def words(texts: pa.Array, between: np.ndarray = SPACE) -> Iterator[Words]:
-    """The words of ``texts`` (strings, null as empty), run by run."""
+def words(texts: pa.Array, between: np.ndarray = SPACE, by_character: bool = False) -> Iterator[Words]:
+    """The words of ``texts`` (strings, null as empty), run by run.
+
+    With ``by_character`` each character of a script written without spaces (Chinese, Japanese,
+    Thai and the like) is a word, and the punctuation of these scripts stands between words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     n = len(texts)
     offsets = np.frombuffer(texts.buffers()[1], np.int64, n + 1, texts.offset * 8) if n else np.zeros(1, np.int64)
@@ -65,16 +77,33 @@ def words(texts: pa.Array, between: np.ndarray = SPACE) -> Iterator[Words]:
     at = 0
     while at < n:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + RUN_BYTES, "right")) - 1)
-        yield _run(at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], between)
+        yield _run(at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], between, by_character)
         at = end
 
 
-def _run(first: int, data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> Words:
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the characters that are words, and the bytes of those between words, in UTF-8."""
+    at = np.flatnonzero(data >= 0xE0)
+    long = data[at] >= 0xF0
+    code = data[at].astype(np.int64) & np.where(long, 7, 15)
+    for k in (1, 2):
+        code = code << 6 | data[at + k] & 63
+    code[long] = code[long] << 6 | data[at[long] + 3] & 63
+    kind = np.searchsorted(_KIND_STARTS, code, "right") - 1
+    alone, between = _ALONE[kind], at[_BETWEEN[kind]]
+    return np.concatenate([at[alone], at[alone] + 3 + long[alone]]), np.concatenate([between, between + 1, between + 2])
+
+
+def _run(first: int, data: np.ndarray, offsets: np.ndarray, between: np.ndarray, by_character: bool) -> Words:
     size = len(data)
-    inside = ~between[data]
+    inside, edges = ~between[data], offsets
+    if by_character:
+        cuts, outside = _unspaced(data)
+        inside[outside] = False
+        edges = np.concatenate([offsets, cuts])
     before, after = np.zeros(size, bool), np.zeros(size, bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < size)]
+    edges = edges[(edges > 0) & (edges < size)]
     before[edges] = False
     after[edges - 1] = False
     starts = np.flatnonzero(inside & ~before)
@@ -86,14 +115,15 @@ def _run(first: int, data: np.ndarray, offsets: np.ndarray, between: np.ndarray)
     return Words(first, np.searchsorted(starts, offsets), hashes)
 
 
+def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the runs of ``n`` words that start at each word, in order."""
+    with np.errstate(over="ignore"):
+        out = np.full(max(len(hashes) - n + 1, 0), n, np.uint64)
+        for k in range(n):
+            out = mix(out * np.uint64(_BASE) + hashes[k : k + len(out)])
+    return out
+
+
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``n`` words of one text; a shorter text is one run."""
-    count = len(hashes)
-    if not count:
-        return hashes
-    width = min(n, count)
-    with np.errstate(over="ignore"):
-        out = np.full(count - width + 1, width, np.uint64)
-        for k in range(width):
-            out = mix(out * np.uint64(_BASE) + hashes[k : count - width + 1 + k])
-    return np.unique(out)
+    return np.unique(sequences(hashes, min(n, len(hashes)))) if len(hashes) else hashes

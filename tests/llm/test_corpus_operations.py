@@ -248,3 +248,28 @@ def test_deeply_nested_pages_keep_ancestors_and_hidden_text():
     assert [b.text for b in blocks] == ["Main text", "I like it.", "End"]
     assert [b.ancestors.purposes for b in blocks] == [set(), {"reader"}, set()]
     assert all(b.ancestors.tags == {"article"} for b in blocks)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up benchmark items and documents that hold them, or only their words.
+    texts = ["So: capital of Peru? Answer: Lima.", "Lima is a capital; of Peru.", "他说：水在一百度时沸腾，对吗？是的。", "水在沸腾",
+             "a blue, whale sings", "a whale sings blue", "ก่อนน้ำเดือดที่ร้อยองศาหลัง"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, "Capital of Peru?", "Lima")], "item_id long, question string, answer string")
+    whole = spark.createDataFrame([(2, "水在一百度时沸腾"), (3, "Blue whale"), (4, "น้ำเดือดที่ร้อยองศา"), (5, "?!")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, pairs).collect()] == [(0, 1)]
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, whole).collect()) == [(2, 2), (4, 3), (6, 4)]
+    assert sorted(r.doc_id for r in decontaminate.without_leaks(docs, whole).collect()) == [0, 1, 3, 5]
+
+
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    said = [[f"w{int(k)}" for k in draw.zipf(1.3, n) % 500] for n in draw.integers(8, 60, 60)]
+    edited = [[w if draw.random() > 0.12 else "other" for w in item] for item in said]
+    items = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(said)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(edited)], "doc_id long, text string")
+    found = []
+    for size in (2048, 7):
+        monkeypatch.setattr(decontaminate, "ITEMS_PER_INDEX", size)
+        found.append(sorted((r.doc_id, r.item_id, round(r.score, 4)) for r in decontaminate.find_leaks(docs, items).collect()))
+    assert found[0] == found[1] and 10 < len(found[0])
