@@ -19,8 +19,8 @@
 With 30 bands of 5 bins, a pair of similarity 0.8 shares no bucket in 7 of a million cases.
 
 Empty and null texts have no shingles and are linked with nothing.  Rows with a null
-``doc_id`` take part, but never name a component; one of several rows with the same
-``doc_id`` and text is kept by ``keep_one_of_each``.
+``doc_id`` take part, but never name a component.  ``keep_one_of_each`` tells rows apart by
+``doc_id`` and text, so only rows that agree in both count as one.
 """
 
 from __future__ import annotations
@@ -88,7 +88,7 @@ def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 def _signed(documents: DataFrame, n: int) -> DataFrame:
-    """Per row its set's size, node and band keys."""
+    """Per row its text's hash and its set's size, node and band keys."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,13 +100,13 @@ def _signed(documents: DataFrame, n: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate([*keys, np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                ["doc_id", "n_shingles", "node", "bands"],
+                ["doc_id", "text_hash", "n_shingles", "node", "bands"],
             )
 
-    slim = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return slim.mapInArrow(rows, "doc_id long, n_shingles long, node long, bands array<long>")
+    slim = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    return slim.mapInArrow(rows, "doc_id long, text_hash long, n_shingles long, node long, bands array<long>")
 
 
 def _parity(hashes: np.ndarray) -> np.ndarray:
@@ -192,13 +192,8 @@ def _candidates(ranked: DataFrame, components: DataFrame, percent: int) -> DataF
     return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 
-def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text) its near-duplicate component.
-
-    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links of
-    at least ``percent`` similarity) and kept (whether that is the row's own doc_id; also
-    true if no row of the component has a doc_id).
-    """
+def _grouped(documents: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Per row doc_id, text_hash, n_shingles and the node that stands for its component, null without shingles."""
     spark = documents.sparkSession
     scratch = Scratch(spark, "near-dedup")
     signed = scratch.save(_signed(documents, words_per_shingle), "signed")
@@ -235,10 +230,18 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: i
             pairs = scratch.save(_candidates(ranked, components, percent), "candidates")
     scratch.drop("sets", "buckets")
 
-    grouped = signed.select("doc_id", "n_shingles", "node").join(
-        components.withColumnRenamed("id", "node"), "node", "left"
-    )
-    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    rows = signed.select("doc_id", "text_hash", "n_shingles", "node")
+    return _with_component(rows, components).drop("node")
+
+
+def near_duplicates(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of ``documents`` (doc_id, text) its near-duplicate component.
+
+    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links of
+    at least ``percent`` similarity) and kept (whether that is the row's own doc_id; also
+    true if no row of the component has a doc_id).
+    """
+    grouped = _grouped(documents, words_per_shingle, percent)
     first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
     alone = F.col("component").isNull()
     named = grouped.join(first, "component", "left").withColumn(
@@ -253,11 +256,14 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_landed(spark, folder, "documents", ["doc_id", "text"]), 3, 85)
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document left of each group of near duplicates."""
-    found = near_duplicates(documents)
-    kept = found.where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    same = documents["doc_id"].eqNullSafe(kept["_kept"])
-    ids = documents.where("doc_id is not null").join(kept, documents["doc_id"] == kept["_kept"], "left_semi")
-    nameless = documents.where("doc_id is null").join(kept, same, "left_semi")
-    return ids.dropDuplicates(["doc_id"]).unionByName(nameless.dropDuplicates(["text"]))
+def keep_one_of_each(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row left of each group of near duplicates: the smallest doc_id, null last."""
+    key = ["_nameless", "_id", "_text"]
+    own = F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    rows = _grouped(documents, words_per_shingle, percent).select(
+        "component", F.struct(*[c.alias(k) for c, k in zip((*own, F.col("text_hash")), key)]).alias("row")
+    )
+    alone = F.when(F.col("component").isNull(), F.col("row"))
+    chosen = rows.groupBy("component", alone.alias("alone")).agg(F.min("row").alias("row")).select("row.*")
+    keyed = documents.withColumns(dict(zip(key, (*own, F.xxhash64("text")))))
+    return keyed.join(chosen, key, "left_semi").dropDuplicates(key).select(*documents.columns)

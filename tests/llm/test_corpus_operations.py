@@ -273,3 +273,12 @@ def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
         monkeypatch.setattr(decontaminate, "ITEMS_PER_INDEX", size)
         found.append(sorted((r.doc_id, r.item_id, round(r.score, 4)) for r in decontaminate.find_leaks(docs, items).collect()))
     assert found[0] == found[1] and 10 < len(found[0])
+
+
+def test_rows_with_the_same_or_no_id_stay_unless_their_texts_are_alike(spark):
+    # Made-up texts: three different ones, and an edited copy of the first.
+    a, b, c = (" ".join(f"{x}{k}" for k in range(90)) for x in "abc")
+    rows = [(1, a), (1, b), (None, c), (None, a + " more"), (None, c + " more"), (None, "d e f"), (2, ""), (2, None), (1, b)]
+    kept = near_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted(((r.doc_id, r.text and r.text.removesuffix(" more")) for r in kept), key=repr)
+    assert got == sorted([(1, a), (1, b), (None, c), (None, "d e f"), (2, ""), (2, None)], key=repr)
