@@ -31,15 +31,22 @@ def sessions_table(spark: SparkSession, root: str) -> KeyedTable:
     )
 
 
-def arrival_counts(session_log: DataFrame) -> dict[dt.date, int]:
-    """Rows per calendar day of received_at, ascending (one small row per day)."""
-    days = session_log.groupBy(F.to_date("received_at").alias("d")).count().orderBy("d").collect()
-    return {r["d"]: r["count"] for r in days if r["d"] is not None}
+def arrival_batches(session_log: DataFrame) -> dict[dt.date, str]:
+    """Batch id per calendar day of received_at, ascending (one small row per day).
+
+    It holds the day, its number of rows and the sum of their hashes, which no order of rows changes.
+    """
+    columns = [F.col(name) for name in SESSION_LOG.fieldNames()]
+    # A hash passes over nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(20,0)")
+    days = session_log.groupBy(F.to_date("received_at").alias("d")).agg(F.count("*"), F.sum(row_hash))
+    days = days.where("d is not null").orderBy("d").collect()
+    return {day: f"day={day.isoformat()},rows={n},sum={total}" for day, n, total in days}
 
 
 def arrival_days(session_log: DataFrame) -> list[dt.date]:
     """Calendar days of received_at, ascending."""
-    return list(arrival_counts(session_log))
+    return list(arrival_batches(session_log))
 
 
 def day_batch(session_log: DataFrame, day: dt.date) -> DataFrame:
@@ -52,13 +59,13 @@ def day_batch(session_log: DataFrame, day: dt.date) -> DataFrame:
 def merge_by_arrival_day(table: KeyedTable, session_log: DataFrame) -> list[str]:
     """Merges one arrival day at a time, in day order.
 
-    A day is skipped if it was merged with as many rows as it has now.  A day that more
-    rows have landed for is merged again, which changes nothing for the rows merged before.
+    A day is skipped if it was merged with the same rows as it has now.  A day whose rows have
+    changed is merged again, which changes nothing for the rows merged before.
 
     Returns the batch ids merged by this call (empty on a rerun).
     """
     merged = []
-    batches = {day: f"day={day.isoformat()},rows={n}" for day, n in arrival_counts(session_log).items()}
+    batches = arrival_batches(session_log)
     done = table.committed_batches(list(batches.values()))
     for day, batch_id in batches.items():
         if batch_id in done:

@@ -90,6 +90,15 @@ def test_rows_that_land_later_for_a_merged_day_are_merged(spark, tmp_dir):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_a_day_replaced_by_as_many_other_rows_is_merged(spark, tmp_dir):
+    start, received = dt.datetime(2026, 6, 1, 10), dt.datetime(2026, 6, 1, 12)
+    first, other = (session(k, 1, 1, start, mins=5, received_at=received) for k in (1, 2))
+    table = upsert.sessions_table(spark, tmp_dir + "/t")
+    for row in (first, other):
+        assert len(upsert.merge_by_arrival_day(table, spark.createDataFrame([row], SESSION_LOG))) == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == sorted([first, other])
+
+
 def test_stream_ingest_resumes_without_loss_or_doubles(spark, tmp_dir):
     rows = made_up_log(seed=11)
     landing = tmp_dir + "/log"
