@@ -6,7 +6,7 @@ both sequences are cut; between two cuts lies a group.  Two tokens are linked if
 byte.  A pair of ids counts the documents that hold it linked, in the whole corpus.
 
 Neither vocabulary has a token that reaches from a word over the space after it, so words are
-aligned one by one, and a worker remembers those it met lately.
+aligned apart from each other, and each different one once for some hundred texts.
 
 Null and empty texts have no tokens, and neither have texts that a vocabulary cannot give back
 byte for byte.  Such rows hold zeros and an empty digest.  Repeated rows count as documents of
@@ -19,9 +19,9 @@ import functools
 import hashlib
 import os
 import re
-from bisect import bisect_left
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,10 @@ from cinelake.sources.landing import read_landed
 
 #: Pairs that a task looks up at once: some 50 MB.  With more of them the texts are read once for each share.
 PAIRS_AT_ONCE = 4_000_000
-_REMEMBERED = 400_000
+_REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
 _TEXTS = 500
+_NO_TEXT = 1 << 40
 _B_BITS = 20  # a pair of ids is one number: A's above B's
 
 _WORD_END = re.compile(rf"(?<=[^\s{OTHER_SPACE.pattern[1:-1]}]) ")
@@ -48,79 +49,131 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Where two ascending lists hold the same number: its index in each.
+def first_not_below(short: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each number in ``short`` the place of the first one in ``long`` that is no smaller.
 
-    The shorter list leads.  For each of its numbers the other one is searched from the last
-    place on, in steps that double until they pass it, and then by halves.
+    Both ascend, and each search begins at its own ``start``: in steps that double until they
+    pass the number, and then by halves.
     """
-    short, long = (a, b) if len(a) <= len(b) else (b, a)
-    found, at, size = [], 0, len(long)
-    for i, end in enumerate(short):
-        step = 1
-        while at + step < size and long[at + step] < end:
-            step *= 2
-        at = bisect_left(long, end, at + step // 2, min(at + step + 1, size))
-        if at == size:
-            break
-        if long[at] == end:
-            found.append((i, at))
-    return found if short is a else [(j, i) for i, j in found]
+    low, step, some = start.copy(), 1, np.arange(len(short))
+    high = np.full(len(short), len(long))
+    while len(some):
+        probe = low[some] + step
+        below = probe < len(long)
+        below[below] = long[probe[below]] < short[some[below]]
+        high[some[~below]] = np.minimum(probe[~below], len(long))
+        some = some[below]
+        low[some] += step
+        step *= 2
+    while (some := np.flatnonzero(low < high)).size:
+        middle = (low[some] + high[some]) // 2
+        below = long[middle] < short[some]
+        low[some[below]] = middle[below] + 1
+        high[some[~below]] = middle[~below]
+    return low
+
+
+class Words(NamedTuple):
+    """The alignments of different words, each with a space in front."""
+
+    counts: np.ndarray  # per word: A's tokens, B's tokens, groups, links; -1 if the bytes differ
+    pairs: np.ndarray  # linked ids, word by word
+    text_ends: np.ndarray  # where each word's groups end in ``text``, after a leading 0
+    text: bytes
 
 
 class Alignment:
-    """The two tokenizers of a worker and the words it aligned lately."""
+    """The two tokenizers of a worker, and the words that B encoded lately."""
 
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
 
         self._a = encoder(a_path, True)
         self._b = SentencePieceProcessor(model_file=b_path)
-        byte_of = {c: b for b, c in BYTE_CHARACTERS.items()}
-        names = self._a.names()
-        self._a_bytes = [bytes(byte_of[c] for c in n) if byte_of.keys() >= set(n) else n.encode() for n in names]
-        self._b_bytes = [
-            bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in ((i, self._b.id_to_piece(i)) for i in range(self._b.get_piece_size()))
-        ]
+        byte_level = set(BYTE_CHARACTERS.values())
+        a_names = self._a.names()
+        # A token that does not stand for bytes gets a length that no text has.
+        self._a_bytes = np.array([len(n) if n and byte_level.issuperset(n) else _NO_TEXT for n in a_names], np.int64)
+        self._b_bytes = np.array([self._length(i) for i in range(self._b.get_piece_size())], np.int64)
         self._space = [self._b.piece_to_id("▁")]
-        self._known: dict[str, tuple] = {}
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> tuple:
-        """Counts of A's tokens, B's tokens, groups and links; the linked pairs; the groups as text."""
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + word.encode():
-            return -1, 0, 0, 0, (), ""
-        a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        groups, pairs, i, j = [], [], 0, 0
-        for i_last, j_last in common_ends(a_ends, b_ends):
-            groups.append(f"{','.join(map(str, a[i : i_last + 1]))}|{','.join(map(str, b[j : j_last + 1]))};")
-            first = j
-            for k in range(i, i_last + 1):
-                # B's tokens from the one that holds the first byte to the one that holds the last.
-                last = bisect_left(b_ends, a_ends[k], first, j_last + 1)
-                pairs += [a[k] << _B_BITS | b[m] for m in range(first, last + 1)]
-                first = last + (b_ends[last] == a_ends[k])
-            i, j = i_last + 1, j_last + 1
-        return len(a), len(b), len(groups), len(pairs), pairs, "".join(groups)
-
-    def words(self, words: list[str]) -> list[tuple]:
-        """The alignment of each of these different texts with a space in front."""
+        self._known: dict[str, bytes] = {}
+        # Ids as text, with the sign that follows them inside a group and at the end of their part of it.
+        numbers = [f"{i}{sign}" for size, signs in ((len(a_names), ",|"), (len(self._b_bytes), ",;"))
+                   for sign in signs for i in range(size)]
+        self._numbers = pa.array(numbers, pa.large_string())
+
+    def _length(self, i: int) -> int:
+        if self._b.is_unknown(i) or self._b.is_control(i):
+            return _NO_TEXT
+        return 1 if self._b.is_byte(i) else len(self._b.id_to_piece(i).replace("▁", " ").encode())
+
+    def _encode_a(self, words: list[str]) -> list[bytes]:
+        spaced = [" " in w or bool(OTHER_SPACE.search(w)) for w in words]
+        plain = iter(self._a.after_space([w for w, s in zip(words, spaced) if not s]))
+        others = iter(self._a([" " + w for w, s in zip(words, spaced) if s]))
+        return [next(others if s else plain) for s in spaced]
+
+    def _encode_b(self, words: list[str]) -> list[bytes]:
         out = list(map(self._known.get, words))
-        new = [i for i, found in enumerate(out) if found is None]
-        plain = [i for i in new if " " not in words[i] and not OTHER_SPACE.search(words[i])]
-        others = sorted(set(new).difference(plain))
-        a = self._a.after_space([words[i] for i in plain]) + self._a([" " + words[i] for i in others])
-        b = self._b.encode([words[i] for i in (*plain, *others)], num_threads=1)
+        new = [i for i, ids in enumerate(out) if ids is None]
         if len(self._known) > _REMEMBERED:
             self._known = {}
-        for i, a_ids, b_ids in zip((*plain, *others), a, b):
-            word = words[i]
-            out[i] = self._align(word, np.frombuffer(a_ids, "<u4").tolist(), b_ids if word else self._space)
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._known[word] = out[i]
+        for i, ids in zip(new, self._b.encode([words[i] for i in new], num_threads=1)):
+            out[i] = array("I", ids if words[i] else self._space).tobytes()
+            if len(words[i]) <= _LONGEST_REMEMBERED:
+                self._known[words[i]] = out[i]
         return out
 
+    def words(self, words: list[str]) -> Words:
+        """Aligns all words at once: their tokens lie one after the other, as in one text."""
+        a_ids, b_ids = self._encode_a(words), self._encode_b(words)
+        size = np.array([len(w.encode()) + 1 for w in words], np.int64)
+        tokens = np.array([[len(x) // 4 for x in ids] for ids in (a_ids, b_ids)], np.int64).reshape(2, -1)
+        flat = [np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in (a_ids, b_ids)]
+        lengths = [self._a_bytes[flat[0]], self._b_bytes[flat[1]]]
+        whole = np.ones(len(words), bool)
+        for number, length in zip(tokens, lengths):
+            sums = np.concatenate([[0], np.cumsum(length)])
+            ends = np.cumsum(number)
+            whole &= sums[ends] - sums[ends - number] == size
+        a, b = (ids[np.repeat(whole, number)] for ids, number in zip(flat, tokens))
+        n_a, n_b = np.where(whole, tokens, 0)
+        a_ends, b_ends = np.cumsum(self._a_bytes[a]), np.cumsum(self._b_bytes[b])
+        a_word = np.repeat(np.arange(len(words)), n_a)
+
+        # How many ends of B lie at or before each end of A, found from the shorter list.
+        common = np.zeros(len(a), bool)
+        if len(a) <= len(b):
+            at = first_not_below(a_ends, b_ends, (np.cumsum(n_b) - n_b)[a_word])
+            common = b_ends[at] == a_ends
+            up_to = at + common
+        else:
+            at = first_not_below(b_ends, a_ends, np.repeat(np.cumsum(n_a) - n_a, n_b))
+            common[at[a_ends[at] == b_ends]] = True
+            up_to = np.cumsum(np.bincount(at, minlength=len(a)))
+        first = np.concatenate([[0], up_to[:-1]]) if len(a) else up_to
+        links = up_to - common - first + 1
+        place = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
+        pairs = np.repeat(a, links) << _B_BITS | b[np.repeat(first, links) + place]
+
+        # The groups as text: A's part of each, then B's.
+        a_last, b_last = np.flatnonzero(common), up_to[common] - 1
+        in_groups = np.diff(b_last, prepend=-1)
+        group = np.concatenate([[0], np.cumsum(common)[:-1]]) if len(a) else up_to
+        b_at = np.arange(len(b)) + np.repeat(a_last + 1, in_groups)
+        a_at = np.arange(len(a)) + np.concatenate([[0], b_last + 1])[group]
+        b_end = np.zeros(len(b), bool)
+        b_end[b_last] = True
+        shown = np.zeros(len(a) + len(b), np.int64)
+        shown[a_at] = a + common * len(self._a_bytes)
+        shown[b_at] = b + b_end * len(self._b_bytes) + 2 * len(self._a_bytes)
+        text = self._numbers.take(pa.array(shown))
+        ends = np.frombuffer(text.buffers()[1], np.int64, len(text) + 1)
+        per_word = [np.bincount(a_word, x, len(words)).astype(np.int64) for x in (common, links)]
+        counts = np.where(whole, np.array([n_a, n_b, *per_word]), -1).T
+        text_ends = np.concatenate([[0], ends[np.cumsum(n_a + n_b)]])
+        return Words(counts, pairs, text_ends, text.buffers()[2].to_pybytes() if len(text) else b"")
+
 
 @functools.lru_cache(maxsize=1)
 def _alignment(a_path: str, b_path: str) -> Alignment:
@@ -151,12 +204,11 @@ class Aligned:
     def __init__(self, alignment: Alignment, texts: list[str | None]):
         words, self.owner, self.bounds = _cut(texts)
         coded = words.dictionary_encode()
-        found = alignment.words(coded.dictionary.to_pylist())
+        self.counts, self.pairs, text_ends, text = alignment.words(coded.dictionary.to_pylist())
         self.word = coded.indices.to_numpy()
-        self.counts = np.array([f[:4] for f in found], np.int64).reshape(-1, 4)
-        self.groups = pa.array([f[5] for f in found], pa.large_string())
-        self.pairs = np.fromiter((p for f in found for p in f[4]), np.int64)
-        self.pair_ends = np.concatenate([[0], np.cumsum(self.counts[:, 3])])
+        self.groups = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(self.counts), [None, pa.py_buffer(text_ends.astype(np.int64)), pa.py_buffer(text)])
+        self.pair_ends = np.concatenate([[0], np.cumsum(np.maximum(self.counts[:, 3], 0))])
         # A text is whole if none of its words lost a byte.
         self.whole = self.per_text((self.counts[:, 0] < 0).astype(np.int64)) == 0
 
@@ -177,7 +229,7 @@ class Aligned:
         # Each word once per text, then each pair once per text.
         held = np.unique(text[some] * len(self.counts) + self.word[some])
         text, word = np.divmod(held, max(len(self.counts), 1))
-        number = self.counts[word, 3]
+        number = self.counts[word, 3]  # words of whole texts have no -1
         places = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
         distinct, pair = np.unique(self.pairs, return_inverse=True)
         pair = pair[np.repeat(self.pair_ends[word], number) + places]
