@@ -25,7 +25,7 @@ from cinelake.llm.tables import Scratch
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
 #: So many neighbouring nodes share a parent.
 FAN_OUT = 8
-_DIGEST_CHARS = 64
+_DIGEST_BYTES = 32
 #: A node's number holds its level above these bits; levels above the languages count on from _TOP.
 _LEVEL_BITS = 48
 _TOP = 32
@@ -47,7 +47,7 @@ class Manifest:
 
     ``leaves``: leaf, doc_id, digest, received, subtree and the place in the tree.
     ``nodes``: node, parent (null at the root), slot among its parent's children, digest, and
-    ``children``, their digests joined in order.  ``subroots``: subtree and digest per language.
+    ``children``, their digests in bytes, joined in order.  ``subroots``: subtree and digest per language.
     """
 
     spark: SparkSession
@@ -102,8 +102,8 @@ def _parents(children: DataFrame, same: dict[str, Column]) -> DataFrame:
     """The parents of a level's nodes; ``same`` are columns that the children of one parent share."""
     in_order = F.array_sort(F.collect_list(F.struct("slot", "digest")))
     grouped = children.groupBy(*[c.alias(name) for name, c in same.items()])
-    joined = grouped.agg(F.array_join(F.transform(in_order, lambda c: c["digest"]), "").alias("children"))
-    return joined.withColumn("digest", F.sha2("children", 256))
+    joined = grouped.agg(F.array_join(F.transform(in_order, lambda c: c["digest"]), "").alias("_joined"))
+    return joined.select(*same, F.unhex("_joined").alias("children"), F.sha2("_joined", 256).alias("digest"))
 
 
 def build(documents: DataFrame, received: Column | None = None) -> Manifest:
@@ -150,7 +150,7 @@ def build(documents: DataFrame, received: Column | None = None) -> Manifest:
         level = scratch.save(level, f"level-{depth}")
         levels.append(level.select(*columns))
     root = level.select("digest").first()  # one row is left
-    nodes = spark.createDataFrame([], "node long, parent long, slot int, digest string, children string")
+    nodes = spark.createDataFrame([], "node long, parent long, slot int, digest string, children binary")
     for more in levels:
         nodes = nodes.unionByName(more)
     scratch.drop("digests", "ordered", "languages")
@@ -159,12 +159,12 @@ def build(documents: DataFrame, received: Column | None = None) -> Manifest:
 
 _CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT leaf, 0 AS step, parent, slot, received AS folded, CAST('' AS STRING) AS siblings FROM {leaves}
+  SELECT leaf, 0 AS step, parent, slot, unhex(received) AS folded, CAST('' AS BINARY) AS siblings FROM {leaves}
   UNION ALL
-  SELECT leaf, step + 1, parent, slot, sha2(concat(before, folded, after), 256), concat(before, after)
+  SELECT leaf, step + 1, parent, slot, unhex(sha2(lower(hex(concat(before, folded, after))), 256)), concat(before, after)
   FROM (
     SELECT c.leaf, c.step, n.parent, n.slot, c.folded,
-           substr(n.children, 1, {digest} * c.slot) AS before, substr(n.children, {digest} * (c.slot + 1) + 1) AS after
+           substr(n.children, 1, {size} * c.slot) AS before, substr(n.children, {size} * (c.slot + 1) + 1) AS after
     FROM climb c JOIN {nodes} n ON n.node = c.parent
   )
 )
@@ -178,11 +178,11 @@ def prove(manifest: Manifest) -> DataFrame:
     ``proof_sha256`` is the digest of all siblings on the way up, and ``folded_root`` what the
     received copy comes to with them.  A row is verified if that is the root.
     """
-    steps = manifest.spark.sql(_CLIMB, leaves=manifest.leaves, nodes=manifest.nodes, digest=_DIGEST_CHARS)
+    steps = manifest.spark.sql(_CLIMB, leaves=manifest.leaves, nodes=manifest.nodes, size=_DIGEST_BYTES)
     way = F.array_sort(F.collect_list(F.struct("step", "siblings")))
     climbed = steps.groupBy("leaf").agg(
-        F.sha2(F.array_join(F.transform(way, lambda s: s["siblings"]), ""), 256).alias("proof_sha256"),
-        F.max_by("folded", "step").alias("folded_root"),
+        F.sha2(F.array_join(F.transform(way, lambda s: F.lower(F.hex(s["siblings"]))), ""), 256).alias("proof_sha256"),
+        F.lower(F.hex(F.max_by("folded", "step"))).alias("folded_root"),
     )
     root = F.lit(manifest.root).cast("string")
     proved = manifest.leaves.select("leaf", "doc_id", "digest", "subtree").join(climbed, "leaf")

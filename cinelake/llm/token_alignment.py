@@ -108,6 +108,9 @@ class Alignment:
         return 1 if self._b.is_byte(i) else len(self._b.id_to_piece(i).replace("▁", " ").encode())
 
     def _encode_a(self, words: list[str]) -> list[bytes]:
+        joined = "".join(words)
+        if " " not in joined and not OTHER_SPACE.search(joined):
+            return self._a.after_space(words)
         spaced = [" " in w or bool(OTHER_SPACE.search(w)) for w in words]
         plain = iter(self._a.after_space([w for w, s in zip(words, spaced) if not s]))
         others = iter(self._a([" " + w for w, s in zip(words, spaced) if s]))
