@@ -258,12 +258,13 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row left of each group of near duplicates: the smallest doc_id, null last."""
-    key = ["_nameless", "_id", "_text"]
-    own = F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    rows = _grouped(documents, words_per_shingle, percent).select(
-        "component", F.struct(*[c.alias(k) for c, k in zip((*own, F.col("text_hash")), key)]).alias("row")
-    )
+    def row(text_hash: Column) -> Column:
+        doc_id = F.col("doc_id").cast("long")
+        return F.struct(doc_id.isNull().alias("nameless"), F.coalesce(doc_id, F.lit(0)).alias("id"), text_hash.alias("text"))
+
+    rows = _grouped(documents, words_per_shingle, percent).select("component", row(F.col("text_hash")).alias("row"))
     alone = F.when(F.col("component").isNull(), F.col("row"))
-    chosen = rows.groupBy("component", alone.alias("alone")).agg(F.min("row").alias("row")).select("row.*")
-    keyed = documents.withColumns(dict(zip(key, (*own, F.xxhash64("text")))))
-    return keyed.join(chosen, key, "left_semi").dropDuplicates(key).select(*documents.columns)
+    key = "_" * (1 + max(map(len, documents.columns)))  # longer than any name in use
+    chosen = rows.groupBy("component", alone.alias("alone")).agg(F.min("row").alias(key)).select(key)
+    keyed = documents.withColumn(key, row(F.xxhash64("text")))
+    return keyed.join(chosen, key, "left_semi").dropDuplicates([key]).select(*documents.columns)
