@@ -34,6 +34,14 @@ _PURPOSE = {
     "action": "share|sharing|social|subscribe|subscription|newsletter|signup|login|search|form|follow|buttons?|tags",
     "text": "article|content|post|entry|story|text|body|main|blog|prose",
 }
+#: Words that may stand in a compound name with a purpose, as in "site-header" or "cookie-box".
+_PLACE = (
+    "site|page|main|top|bottom|left|right|upper|lower|primary|secondary|global|wrapper|wrap|container|block|box|area|"
+    "section|list|inner|outer|bar|links|items?|row|col|column|[0-9]+"
+)
+_ANY_PURPOSE = "|".join(_PURPOSE.values())
+#: A name counts as a whole: "tag-advertising" tells what a text is about, not what it is for.
+_TELLING = re.compile(rf"(?:{_ANY_PURPOSE}|{_PLACE})(?:[_-]+(?:{_ANY_PURPOSE}|{_PLACE}))*")
 _PURPOSES = [(name, re.compile(rf"(?<![a-z])(?:{words})(?![a-z])")) for name, words in _PURPOSE.items()]
 _OWN_TAGS = frozenset("article main section nav header footer aside form button ul ol table figure blockquote pre".split())
 _INLINE_TAGS = frozenset("a b em font i small span strong u".split())
@@ -60,7 +68,8 @@ class Block(NamedTuple):
 
 @functools.lru_cache(maxsize=20_000)
 def _purposes(names: str) -> tuple[str, ...]:
-    return tuple(purpose for purpose, pattern in _PURPOSES if pattern.search(names))
+    telling = " ".join(name for name in names.split() if _TELLING.fullmatch(name))
+    return tuple(purpose for purpose, pattern in _PURPOSES if pattern.search(telling))
 
 
 @functools.lru_cache(maxsize=20_000)
@@ -123,6 +132,8 @@ class _Parser(HTMLParser):
             return
         named = dict(attrs)
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role")).strip().lower()
+        if tag in ("html", "body"):  # their classes describe the page's layout, not its text
+            names = ""
         around, is_main = self._around()
         for kind in _kinds(tag):
             self.places[kind].append(len(self.open))

@@ -37,6 +37,7 @@ _FRAMES = [
     "<article>{t}</article>", "<main>{t}</main>", "<main><article>{t}</article></main>", '<div class="content">{t}</div>',
     '<div id="main"><div class="post-body">{t}</div></div>', "<div>{t}</div>", '<div class="entry">{t}</div>',
     "<table><tr><td>{t}</td></tr></table>", '<section class="story">{t}</section>', "{t}",
+    '<article class="post category-social-media tag-advertising">{t}</article>', '<div id="page" class="site">{t}</div>',
 ]
 
 
