@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from cinelake.sources.landing import read_landed
 
-#: Licence sentences in lower case, without punctuation, by identifier.
+#: Licence sentences in lower case, without punctuation, by identifier; * stands for one to twelve words.
 SENTENCES = {
     "mit-named": ["released under the mit license", "licensed under the mit license",
-                  "this project is licensed under the mit license", "spdx license identifier mit"],
+                  "this project is licensed under the mit license", "spdx license identifier mit",
+                  "this project is licensed under the mit license see the * file for details",
+                  "this project is licensed under the terms of the mit license"],
     "mit-grant": [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "
         "associated documentation files the software to deal in the software without restriction including "
@@ -48,8 +50,20 @@ SENTENCES = {
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of "
                    "conditions and the following disclaimer in the documentation and or other materials provided "
                    "with the distribution"],
-    "bsd-names": ["neither the name of the copyright holder nor the names of its contributors may be used to "
-                  "endorse or promote products derived from this software without specific prior written permission"],
+    "bsd-names": ["neither the name of * nor the names of its contributors may be used to endorse or promote products "
+                  "derived from this software without specific prior written permission",
+                  "the name of * may not be used to endorse or promote products derived from this software without "
+                  "specific prior written permission"],
+    "bsd2-named": ["spdx license identifier bsd 2 clause", "licensed under the bsd 2 clause license"],
+    "bsd3-named": ["spdx license identifier bsd 3 clause", "licensed under the bsd 3 clause license",
+                   "use of this source code is governed by a bsd style license that can be found in the license file"],
+    "zlib-grant": ["permission is granted to anyone to use this software for any purpose including commercial "
+                   "applications and to alter it and redistribute it freely subject to the following restrictions",
+                   "spdx license identifier zlib"],
+    "boost-named": ["distributed under the boost software license version 1 0", "spdx license identifier bsl 1 0"],
+    "eclipse-named": ["this program and the accompanying materials are made available under the terms of the eclipse "
+                      "public license 2 0 which is available at * epl 2 0", "spdx license identifier epl 2 0",
+                      "licensed under the eclipse public license version 2 0"],
     "apache-named": ["licensed under the apache license version 2 0", "spdx license identifier apache 2 0",
                      "released under the apache license version 2 0"],
     "apache-header": ["licensed under the apache license version 2 0 the license"],
@@ -68,6 +82,24 @@ SENTENCES = {
         "this program is free software you can redistribute it and or modify it under the terms of the gnu "
         "general public license as published by the free software foundation either version 3 of the license or "
         "at your option any later version", "spdx license identifier gpl 3 0 or later"],
+    "lgpl21-or-later": [
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+        "general public license as published by the free software foundation either version 2 1 of the license or "
+        "at your option any later version", "spdx license identifier lgpl 2 1 or later"],
+    "lgpl3-or-later": [
+        "this * is free software you can redistribute it and or modify it under the terms of the gnu lesser "
+        "general public license as published by the free software foundation either version 3 of the license or "
+        "at your option any later version", "spdx license identifier lgpl 3 0 or later"],
+    "agpl3-or-later": [
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu affero "
+        "general public license as published by the free software foundation either version 3 of the license or "
+        "at your option any later version", "spdx license identifier agpl 3 0 or later"],
+    "lgpl21-named": ["spdx license identifier lgpl 2 1 only"],
+    "lgpl3-named": ["spdx license identifier lgpl 3 0 only"],
+    "agpl3-named": ["spdx license identifier agpl 3 0 only",
+                    "licensed under the gnu affero general public license version 3"],
+    "cc0": ["to the extent possible under law * has waived all copyright and related or neighboring rights to *",
+            "spdx license identifier cc0 1 0", "licensed under cc0 1 0"],
     "cc-by": ["licensed under cc by 4 0", "this work is licensed under a creative commons attribution 4 0 "
               "international license"],
     "cc-by-sa": ["licensed under cc by sa 4 0", "this work is licensed under a creative commons attribution "
@@ -88,6 +120,11 @@ RULES = [
     ("ISC", ["isc-named"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-2-Clause", ["bsd2-named"]),
+    ("BSD-3-Clause", ["bsd3-named"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-named"]),
+    ("EPL-2.0", ["eclipse-named"]),
     ("Apache-2.0", ["apache-header", "apache-use"]),
     ("Apache-2.0", ["apache-header"]),
     ("Apache-2.0", ["apache-named"]),
@@ -96,6 +133,13 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl3-or-later"]),
     ("GPL-2.0-only", ["gpl2-named"]),
     ("GPL-3.0-only", ["gpl3-named"]),
+    ("LGPL-2.1-or-later", ["lgpl21-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-or-later"]),
+    ("LGPL-2.1-only", ["lgpl21-named"]),
+    ("LGPL-3.0-only", ["lgpl3-named"]),
+    ("AGPL-3.0-only", ["agpl3-named"]),
+    ("CC0-1.0", ["cc0"]),
     ("CC-BY-4.0", ["cc-by"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("CC-BY-NC-4.0", ["cc-by-nc"]),
@@ -104,10 +148,11 @@ RULES = [
 
 #: Each known sentence holds one of these words, so texts without them need no look-up.
 CLUES = "licen[sc]e|redistribut|permission|warranty|copyright|unencumbered"
+_ANY_WORDS = "[a-z0-9]+(?:[ \\n][a-z0-9]+){0,11}?"
 _ANY_CLUE = f"(?i){CLUES}"
 #: A known sentence from the start of a part to the end of one; of two that begin alike, the longer.
 _KNOWN = "(?m)^(?:{})$".format(
-    "|".join(s.replace(" ", "[ \\n]") for s in sorted((s for said in SENTENCES.values() for s in said), key=len, reverse=True))
+    "|".join(s.replace(" ", "[ \\n]").replace("*", _ANY_WORDS) for s in sorted((s for said in SENTENCES.values() for s in said), key=len, reverse=True))
 )
 
 
@@ -117,7 +162,15 @@ def _identifiers(text: Column) -> Column:
     parts = F.lower(F.regexp_replace(text, r"(?<=[.;:!?])\s+", "\n"))
     plain = F.regexp_replace(F.regexp_replace(parts, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
     said = F.regexp_extract_all(F.trim(plain), F.lit(_KNOWN), F.lit(0))
-    return F.transform(said, lambda s: known[F.translate(s, "\n", " ")])
+
+    def identifier(sentence: Column) -> Column:
+        sentence = F.translate(sentence, "\n", " ")
+        for open_ in (s for own in SENTENCES.values() for s in own if "*" in s):
+            words = open_.replace("*", ".+")
+            sentence = F.when(sentence.rlike(f"^{words}$"), F.lit(open_)).otherwise(sentence)
+        return known[sentence]
+
+    return F.transform(said, identifier)
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
