@@ -16,7 +16,8 @@ from cinelake.plans import analytics as A
 from cinelake.plans import catalog as C
 from cinelake.plans import features as X
 from cinelake.plans import reports as R
-from cinelake.plans import refresh, upsert
+from cinelake.plans import history, recommend, refresh, stage_types, upsert
+from cinelake.plans import concurrency
 from cinelake.plans.project import Project
 from cinelake.plans.star import flag_orphans, load_summary, validate_star
 from cinelake.schemas import CATALOG_COLUMNS, LISTING_PAGES, RAW_LISTING_COLUMNS, SESSION_LOG
@@ -194,6 +195,33 @@ weekly_active_viewers = _sessions_only(A.weekly_active_viewers)
 retention_by_first_week = _sessions_only(A.retention_by_first_week)
 
 
+peak_concurrent_sessions = _sessions_only(concurrency.peak_concurrent_sessions)
+
+
+def _recommendations(p: Project) -> str:
+    """Folder of the recommendation lists and their quality, made from the loaded sessions once."""
+    stage = f"recommendations/{p.landed('listing_pages', 'viewers', 'watch_sessions')}"
+    path = p.ws.current(stage)
+    if path is None:
+        path = p.ws.new_version(stage)
+        learning, held_out = recommend.hold_out_latest(p.star().watch_sessions)
+        recommend.recommend(learning, path).write.parquet(f"{path}/lists")
+        lists = p.spark.read.parquet(f"{path}/lists")
+        recommend.hit_rates(lists, learning, held_out, path).write.parquet(f"{path}/quality")
+        p.ws.commit(stage, path)
+    return path
+
+
+def recommend_movies(spark: SparkSession, source: str) -> DataFrame:
+    """Ten movies for each viewer that they have not watched, best first."""
+    return spark.read.parquet(f"{_recommendations(_p(spark, source))}/lists")
+
+
+def recommendation_quality(spark: SparkSession, source: str) -> DataFrame:
+    """How often the recommended movies hold what viewers watched next, and how often the most watched ones do."""
+    return spark.read.parquet(f"{_recommendations(_p(spark, source))}/quality")
+
+
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     return A.late_arrival_profile(_p(spark, source).session_log())
 
@@ -279,6 +307,30 @@ def export_star_bundle(spark: SparkSession, source: str) -> DataFrame:
     return refresh.export_star(p, p.star())
 
 
+def infer_stage_types(spark: SparkSession, source: str) -> DataFrame:
+    """The type found for each column of the three headed CSV stages."""
+    return stage_types.infer_stage_types(_p(spark, source))
+
+
+def movie_catalog_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of each movie over the landed catalog loads."""
+    return history.movie_catalog_history(_p(spark, source))
+
+
+def catalog_changes_between_loads(spark: SparkSession, source: str) -> DataFrame:
+    """Movies added, dropped or moved to another popularity tier by the latest catalog load."""
+    old, new = history.commit_catalog_loads(_p(spark, source))[-2:]
+    return history.catalog_changes(old, new)
+
+
+def dashboard_panels(spark: SparkSession, source: str) -> DataFrame:
+    """The three dashboard panels as last published; publishes them if nobody has."""
+    p = _p(spark, source)
+    if not p.ws.versions("reports"):
+        refresh.publish_reports(p, p.star())
+    return refresh.dashboard_panels(p)
+
+
 def run_full_refresh(spark: SparkSession, source: str) -> DataFrame:
     return refresh.full_refresh(_p(spark, source))
 
@@ -291,15 +343,16 @@ def publish_reports(spark: SparkSession, source: str) -> DataFrame:
 def upsert_watch_sessions(spark: SparkSession, source: str) -> DataFrame:
     """The session log merged one arrival day at a time into a table keyed by session_id."""
     p = _p(spark, source)
-    table = upsert.sessions_table(spark, f"{p.ws.root}/upsert/watch_sessions")
+    table = upsert.sessions_table(spark, f"{p.following('upsert', 'watch_sessions')}/table")
     upsert.merge_by_arrival_day(table, p.session_log())
     return table.read()
 
 
 # Streaming -----------------------------------------------------------------------
 
-def _stream_dirs(p: Project, name: str) -> tuple[str, str]:
-    base = f"{p.ws.root}/streams/{name}"
+def _stream_dirs(p: Project, name: str, table: str = "watch_sessions") -> tuple[str, str]:
+    """State and checkpoint of a stream; a stream skips files it has read, so replaced ones need new folders."""
+    base = p.following(f"streams/{name}", table)
     return f"{base}/state", f"{base}/checkpoint"
 
 
@@ -325,7 +378,8 @@ def stream_hourly_sessions(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_genre_watch_counts(spark: SparkSession, source: str) -> DataFrame:
     p = _p(spark, source)
-    state, ckpt = _stream_dirs(p, "genre_watch_counts")
+    # The counts go by the catalog, so another catalog starts them anew.
+    state, ckpt = _stream_dirs(p, f"genre_watch_counts/{p.landed('listing_pages')}")
     sink = SnapshotSink(spark, state)
     SS.genre_watch_counts(_session_stream(p), p.catalog(), sink, ckpt)
     return sink.read().select("genre", "sessions")
@@ -341,7 +395,7 @@ def stream_viewer_minutes(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_listing_pages(spark: SparkSession, source: str) -> DataFrame:
     p = _p(spark, source)
-    state, ckpt = _stream_dirs(p, "listing_pages")
+    state, ckpt = _stream_dirs(p, "listing_pages", "listing_pages")
     table = SL.listings_table(spark, state)
     stream = read_landed_stream(spark, source, "listing_pages", LISTING_PAGES)
     SL.extract_stream(stream, table, ckpt)

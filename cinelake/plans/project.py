@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cinelake.plans.catalog import clean_catalog
 from cinelake.plans.star import StarTables, current_sessions, distinct_users, load_star, read_star
 from cinelake.schemas import GENRE_LIST, RAW_LISTING_COLUMNS
-from cinelake.sources.landing import landed_state, read_landed, read_optional
+from cinelake.sources.landing import landed_files, landed_state, read_landed, read_optional
 from cinelake.sources.listing_pages import explode_results, faulty_pages, parse_pages
 from cinelake.operators.dedup import keep_first
 from cinelake.workspace import Workspace
@@ -71,6 +71,27 @@ class Project:
         self.ws.commit(name, path)
         return path
 
+    def following(self, name: str, table: str) -> str:
+        """A folder for what is kept up to date as files of ``table`` are added.
+
+        When a file has changed or is gone, what was made of it can't be taken back, so the
+        caller gets a new folder and starts again.
+        """
+        now = landed_files(self.spark, self.source, table)
+        stage = f"following/{name}"
+        path = self.ws.versions(stage)[-1:]
+        if path:
+            seen = self.spark.read.parquet(f"{path[0]}/files")
+            if seen.join(now, now.columns, "left_anti").isEmpty():
+                new = now.join(seen, now.columns, "left_anti")
+                if not new.isEmpty():
+                    new.write.mode("append").parquet(f"{path[0]}/files")
+                return path[0]
+        folder = self.ws.new_version(stage)
+        now.write.parquet(f"{folder}/files")
+        self.ws.commit(stage, folder)
+        return folder
+
     def _build_extract(self, path: str) -> None:
         # Parse once for both outputs; the raw bodies are not kept, only parsed results.
         parsed = parse_pages(self.listing_pages()).drop("body").persist(StorageLevel.MEMORY_AND_DISK)

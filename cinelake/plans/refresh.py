@@ -7,7 +7,7 @@ version current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.plans import reports as R
@@ -66,6 +66,34 @@ def publish_reports(project: Project, star: StarTables) -> DataFrame:
     return out
 
 
+#: Per dashboard panel: its label, its value and the order of its rows.
+PANELS = {
+    "panel_trending_movies": ("Movie", "Watch Count", ["-Watch Count", "Movie", "Genre", "Rating"]),
+    "panel_genre_watches": ("Genre", "Total Watches", ["-Total Watches", "Genre"]),
+    "panel_sessions_by_hour": ("Hour", "Sessions", ["Hour"]),
+}
+
+
+def published_table(project: Project, name: str) -> DataFrame:
+    """A report by name, as it was last published by any session."""
+    versions = project.ws.versions("reports")
+    if not versions:
+        raise LookupError(f"no reports have been published, so there is no {name}")
+    return project.spark.read.parquet(f"{versions[-1]}/{name}")
+
+
+def dashboard_panels(project: Project) -> DataFrame:
+    """The published panels as one table to draw from: panel, position, label and value."""
+    parts = []
+    for name, (label, value, order) in PANELS.items():
+        by = [F.col(f"`{c[1:]}`").desc() if c[0] == "-" else F.col(f"`{c}`").asc_nulls_last() for c in order]
+        parts.append(published_table(project, name).select(
+            F.lit(name).alias("panel"), F.row_number().over(Window.orderBy(*by)).alias("position"),
+            F.col(f"`{label}`").cast("string").alias("label"), F.col(f"`{value}`").cast("bigint").alias("value"),
+        ))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def full_refresh(project: Project) -> DataFrame:
     """Extract, clean, validate and load, export, then count the loaded rows.
 
@@ -112,3 +140,13 @@ def _publish_counts_sql() -> str:
 
 
 PUBLISH_COUNTS_SQL = _publish_counts_sql()
+
+DASHBOARD_PANELS_SQL = f"""
+SELECT 'panel_trending_movies' AS panel, CAST(row_number() OVER (ORDER BY "Watch Count" DESC, "Movie" NULLS LAST,
+  "Genre" NULLS LAST, "Rating" NULLS LAST) AS INTEGER) AS position, "Movie" AS label, "Watch Count" AS value
+FROM ({R.TRENDING_MOVIES_SQL})
+UNION ALL SELECT 'panel_genre_watches', row_number() OVER (ORDER BY "Total Watches" DESC, "Genre" NULLS LAST), "Genre",
+  "Total Watches" FROM ({R.GENRE_WATCHES_SQL})
+UNION ALL SELECT 'panel_sessions_by_hour', row_number() OVER (ORDER BY "Hour" NULLS LAST), CAST("Hour" AS VARCHAR),
+  "Sessions" FROM ({R.SESSIONS_BY_HOUR_SQL})
+"""

@@ -31,6 +31,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_COMMON, nullValue="", emptyValue='""').csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A dataset written by write_csv with every column as text, named by its header."""
+    return spark.read.options(**_COMMON, nullValue=_NULL_MARK, emptyValue="", multiLine=True, mode="FAILFAST").csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
     """Reads a dataset written by write_csv with declared types.
 

@@ -22,11 +22,16 @@ def read_landed(spark: SparkSession, folder: str, table: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def landed_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """path, length and modificationTime of each file of a table; raises if it has not landed."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return files.load(table_path(folder, table)).select("path", "length", "modificationTime")
+
+
 def landed_state(spark: SparkSession, folder: str, table: str) -> str:
     """A checksum of the names, sizes and times of a table's files; 0 if it has not landed."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     try:
-        found = files.load(table_path(folder, table)).select("path", "length", "modificationTime")
+        found = landed_files(spark, folder, table)
     except AnalysisException:
         return "0"
     state = found.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime") % (1 << 40))).first()

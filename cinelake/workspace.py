@@ -84,6 +84,14 @@ class Workspace:
             _committed[(self.root, stage)] = last["path"]
         return last["path"]
 
+    def versions(self, stage: str) -> list[str]:
+        """Paths of all committed versions of ``stage``, oldest first, read from the log each time."""
+        try:
+            log = self.spark.read.parquet(f"{self.stage_dir(stage)}/{_COMMITS}")
+        except AnalysisException:
+            return []
+        return [row["path"] for row in log.orderBy("committed_at", "path").select("path").collect()]
+
     def read(self, stage: str, name: str | None = None) -> DataFrame | None:
         path = self.current(stage)
         if path is None:

@@ -5,16 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ("listing_pages", "genre_list", "viewers", "watch_sessions")
+TABLES = ("listing_pages", "listing_pages_next", "genre_list", "viewers", "watch_sessions")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (t for t in TABLES if os.path.exists(f"{folder}/{t}.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -5,6 +5,7 @@ import pytest
 from cinelake import blocks, jobs
 from cinelake.plans import analytics as A
 from cinelake.plans import catalog as C
+from cinelake.plans import concurrency, history
 from cinelake.plans import features as X
 from cinelake.plans import reports as R
 from cinelake.plans import refresh as F
@@ -76,6 +77,10 @@ CASES = {
     "stream_listing_pages": (jobs.stream_listing_pages, C.EXTRACT_LISTINGS_SQL),
     "quarantined_sessions_by_reason": (jobs.quarantined_sessions_by_reason, A.QUARANTINE_BY_REASON_SQL),
     "weekly_active_viewers": (jobs.weekly_active_viewers, A.WEEKLY_ACTIVE_VIEWERS_SQL),
+    "peak_concurrent_sessions": (jobs.peak_concurrent_sessions, concurrency.PEAK_CONCURRENT_SESSIONS_SQL),
+    "movie_catalog_history": (jobs.movie_catalog_history, history.CATALOG_HISTORY_SQL),
+    "catalog_changes_between_loads": (jobs.catalog_changes_between_loads, history.CATALOG_CHANGES_SQL),
+    "dashboard_panels": (jobs.dashboard_panels, F.DASHBOARD_PANELS_SQL),
     "retention_by_first_week": (jobs.retention_by_first_week, A.RETENTION_SQL),
 }
 
