@@ -243,10 +243,18 @@ def agg_value_counts(spark: SparkSession, source: str) -> DataFrame:
 # Windows, sorts, top-k -----------------------------------------------------------
 
 def window_rank_in_group(spark: SparkSession, source: str) -> DataFrame:
-    """Every (genre, title) ranked by watches within its genre, ties sharing a rank."""
-    g = agg_group_count(spark, source)
-    w = Window.partitionBy("genre").orderBy(F.col("total_watches").desc())
-    return g.withColumn("rank_in_genre", F.rank().over(w))
+    """Every (genre, title) ranked by watches within its genre, ties sharing a rank.
+
+    Only the different numbers of watches of a genre are sorted together; n sessions make
+    fewer than the root of 2n of them.  The titles take their rank from there.
+    """
+    titles = agg_group_count(spark, source)
+    tied = titles.groupBy("genre", "total_watches").agg(F.count(F.lit(1)).alias("titles"))
+    above = Window.partitionBy("genre").orderBy(F.col("total_watches").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.coalesce(F.sum("titles").over(above), F.lit(0)) + 1).cast("int")
+    ranks = tied.select(F.col("genre").alias("g"), F.col("total_watches").alias("n"), rank.alias("rank_in_genre"))
+    same = F.col("genre").eqNullSafe(F.col("g")) & (F.col("total_watches") == F.col("n"))
+    return titles.join(ranks, same).drop("g", "n")
 
 
 def sort_rows(spark: SparkSession, source: str) -> DataFrame:

@@ -1,67 +1,51 @@
-"""Exact quantiles without gathering a column into one task.
+"""Exact quantiles without gathering a column, or its ties, into one task.
 
-Spark's ``percentile`` is exact but its final merge holds every distinct value in a
-single task.  Here a bounded quantile summary (``percentile_approx``, rank error
-at most n/accuracy) first brackets each wanted rank; one more aggregation counts
-the values below the bracket and sorts only the values inside it (about
-10n/accuracy of them), from which the exact ranks are read and interpolated.  The
-bracket margin covers the summary's error and the offset between its rank
-definition and position q*(n-1) once n reaches accuracy/2; a column of at most
-``accuracy`` values goes through ``percentile`` directly, a buffer of fixed size.
-The result equals linear interpolation at position q*(n-1) of the sorted values.
+Equal values are counted once, before they leave the tasks that read them.  A quantile summary
+of bounded size cuts the distinct values into ranges, and the counts per range tell which of
+them hold the wanted ranks.  Only these are sorted, each on its own.  The result equals linear
+interpolation at position q*(n-1) of the sorted values, for a column of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+#: Ranges that the distinct values are cut into.
+RANGES = 200
 
 
-def exact_quantiles(df: DataFrame, value: Column, qs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> Column:
-    """A scalar-subquery column: array of the exact interpolated quantiles (NULLs ignored).
+def exact_quantiles(df: DataFrame, value: Column, qs: Sequence[float], ranges: int = RANGES) -> Column:
+    """An array of the exact interpolated quantiles, NULLs left out; NULL if there is no value.
 
-    The array is NULL when there is no value.  If a bracket ever missed its rank
-    the query fails instead of returning a wrong number.
+    The quantiles are computed at once, in three small queries; the column holds their values.
     """
-    vals = df.select(value.cast("double").alias("v")).where(F.col("v").isNotNull())
-    eps = 5.0 / accuracy
-    lows = [max(0.0, q - eps) for q in qs]
-    highs = [min(1.0, q + eps) for q in qs]
-    bounds = vals.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", lows, accuracy).alias("lo"),
-        F.percentile_approx("v", highs, accuracy).alias("hi"),
-    )
-    n = bounds.select("n").scalar()
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    small = n <= F.lit(accuracy)
-    aggs = [F.percentile(F.when(small, F.col("v")), list(qs)).alias("small")]
-    for i, q in enumerate(qs):
-        low, high = lo[i], hi[i]
-        inside = (F.col("v") >= low) & (F.col("v") <= high)
-        aggs.append(F.count_if(F.col("v") < low).alias(f"below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when(inside, F.col("v")))).alias(f"cand{i}"))
-    picked = vals.agg(*aggs)
-    out = []
-    for i, q in enumerate(qs):
-        pos = F.lit(q) * (n - F.lit(1))
-        k = F.floor(pos)
-        frac = pos - k
-        below = F.col(f"below{i}")
-        cand = F.col(f"cand{i}")
-        first = k - below  # 0-based index of rank k inside the bracket
-        second = F.least(first + F.lit(1), F.size(cand) - F.lit(1))
-        ok = (first >= 0) & (first < F.size(cand))
-        a = F.element_at(cand, (first + F.lit(1)).cast("int"))
-        b = F.element_at(cand, (second + F.lit(1)).cast("int"))
-        value_q = F.when(frac == 0, a).otherwise(a + (b - a) * frac)
-        out.append(F.when(ok | small, value_q).otherwise(
-            F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")
-        ))
-    result = F.when(n == 0, F.lit(None)).when(small, F.col("small")).otherwise(F.array(*out))
-    return picked.select(result.alias("q")).scalar()
+    values = df.select(value.cast("double").alias("v")).where(F.col("v").isNotNull())
+    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    cuts = counts.agg(F.percentile_approx("v", [k / ranges for k in range(1, ranges)], 10 * ranges)).first()[0]
+    if cuts is None:
+        return F.lit(None).cast("array<double>")
+    cuts = F.array(*[F.lit(c) for c in sorted(set(cuts))])
+    ranged = counts.withColumn("range", F.size(F.filter(cuts, lambda c: c < F.col("v"))))
+    sizes = sorted(ranged.groupBy("range").agg(F.sum("n")).collect())
+    before, total = {}, 0
+    for number, size in sizes:
+        before[number] = total
+        total += size
+    positions = [q * (total - 1) for q in qs]
+    ranks = sorted({r for p in positions for r in (int(p), min(int(p) + 1, total - 1))})
+    needed = {r: max(number for number, start in before.items() if start <= r) for r in ranks}
+    running = F.sum("n").over(Window.partitionBy("range").orderBy("v"))
+    some = ranged.where(F.col("range").isin(sorted(set(needed.values())))).withColumn("up_to", running)
+    # A rank is held by the first value whose running count passes it.
+    held = [
+        F.min(F.when((F.col("range") == needed[r]) & (F.col("up_to") > r - before[needed[r]]), F.col("v"))) for r in ranks
+    ]
+    at = dict(zip(ranks, some.agg(*held).first()))
+    found = []
+    for p in positions:
+        low, high = at[int(p)], at[min(int(p) + 1, total - 1)]
+        found.append(F.lit(low if p == int(p) else low + (high - low) * (p - int(p))))
+    return F.array(*found)

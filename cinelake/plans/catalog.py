@@ -39,12 +39,10 @@ def first_listing_per_movie(raw: DataFrame) -> DataFrame:
 
 
 def tier_cut_points(movies: DataFrame, exact: bool = True, accuracy: int = 10000) -> Column:
-    """A scalar-subquery column holding [p33, p66] of the non-null popularity.
+    """A column holding [p33, p66] of the non-null popularity.
 
-    Exact cut points interpolate linearly at q*(n-1) of the sorted values; they are
-    found with a bounded quantile summary plus one exact pass over a narrow bracket
-    (see operators.quantiles), so no task gathers the whole column.
-    ``exact=False`` uses the summary alone, rank error 1/accuracy.
+    Exact cut points interpolate linearly at q*(n-1) of the sorted values (see
+    operators.quantiles).  ``exact=False`` uses a quantile summary, rank error 1/accuracy.
     """
     pop = nan_to_null(F.col("popularity"))
     qs = list(TIER_QUANTILES)

@@ -24,7 +24,7 @@ def column_types(table: DataFrame, name: str) -> DataFrame:
         value = F.col(f"`{column}`")
         whole = value.rlike("^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull()
         checks += [
-            F.count(value).alias(f"filled{k}"), F.every(whole).alias(f"whole{k}"),
+            F.count(value).alias(f"filled{k}"), F.every(F.when(value.isNotNull(), whole)).alias(f"whole{k}"),
             F.every(value.rlike(_NUMBER)).alias(f"number{k}"),
             F.every(F.lower(value).isin("true", "false")).alias(f"flag{k}"),
         ]
