@@ -6,7 +6,7 @@ both sequences are cut; between two cuts lies a group.  Two tokens are linked if
 byte.  A pair of ids counts the documents that hold it linked, in the whole corpus.
 
 Neither vocabulary has a token that reaches from a word over the space after it, so words are
-aligned apart from each other, and each different one once for some hundred texts.
+aligned apart from each other, and each different one once for some megabytes of text.
 
 Null and empty texts have no tokens, and neither have texts that a vocabulary cannot give back
 byte for byte.  Such rows hold zeros and an empty digest.  Repeated rows count as documents of
@@ -37,7 +37,8 @@ from cinelake.sources.landing import read_landed
 PAIRS_AT_ONCE = 4_000_000
 _REMEMBERED = 500_000
 _LONGEST_REMEMBERED = 64
-_TEXTS = 500
+#: Texts that are aligned together; a longer text is aligned alone.
+_BYTES_AT_ONCE = 1 << 22
 _NO_TEXT = 1 << 40
 _B_BITS = 20  # a pair of ids is one number: A's above B's
 
@@ -270,9 +271,15 @@ def pair_counts(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
 
 
 def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose texts have a few megabytes together."""
     for batch in batches:
-        for at in range(0, batch.num_rows, _TEXTS):
-            yield batch.slice(at, _TEXTS)
+        ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + _BYTES_AT_ONCE, "right")))
+            yield batch.slice(at, end - at)
+            at = end
 
 
 _RESULT = (
