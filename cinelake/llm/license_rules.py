@@ -50,7 +50,9 @@ SENTENCES = {
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of "
                    "conditions and the following disclaimer in the documentation and or other materials provided "
                    "with the distribution"],
-    "bsd-names": ["neither the name of * nor the names of its contributors may be used to endorse or promote products "
+    "bsd-names": ["neither the name of the copyright holder nor the names of its contributors may be used to "
+                  "endorse or promote products derived from this software without specific prior written permission",
+                  "neither the name of * nor the names of its contributors may be used to endorse or promote products "
                   "derived from this software without specific prior written permission",
                   "the name of * may not be used to endorse or promote products derived from this software without "
                   "specific prior written permission"],

@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinelake.llm import main_text, manifest, near_dedup, packing, personal_data, token_alignment, token_files
+from cinelake.llm import license_rules, main_text, manifest, near_dedup, packing, personal_data, token_alignment, token_files
 from cinelake.llm.labelled_pages import labelled_pages
 from cinelake.llm.tokens import BYTE_CHARACTERS, default_tokenizer
 from conftest import data
@@ -178,6 +178,16 @@ def test_class_names_about_the_topic_or_layout_hide_no_text(around):
     assert main_text.main_text(page, main_text.train(labelled_pages())) == "\n\n".join(text)
 
 
+def test_bsd_licence_of_any_holder_and_named_licences(spark):
+    bsd = [license_rules.SENTENCES[n][0] + "." for n in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    texts = {"\n".join(bsd).replace("the copyright holder nor", "Some Firm Inc. nor"): ["BSD-3-Clause"],
+             "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+             "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in license_rules.find_licenses(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_every_extra_column_keeps_its_value(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", "507f1f", 5), (2, "a b c d e f", "x", 6), (3, "other words", "y", 7)],
                                  "doc_id long, text string, _id string, ___ int")
