@@ -8,6 +8,8 @@ return a DataFrame; stage builds are reused by later jobs in the same workspace.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from cinelake.plans import catalog as C
 from cinelake.plans import features as X
 from cinelake.plans import reports as R
 from cinelake.plans import history, recommend, refresh, stage_types, upsert
-from cinelake.plans import concurrency
+from cinelake.plans import concurrency, experiments, lapse, release, segments, similar, viewing
 from cinelake.plans.project import Project
 from cinelake.plans.star import flag_orphans, load_summary, validate_star
 from cinelake.schemas import CATALOG_COLUMNS, LISTING_PAGES, RAW_LISTING_COLUMNS, SESSION_LOG
@@ -198,18 +200,46 @@ retention_by_first_week = _sessions_only(A.retention_by_first_week)
 peak_concurrent_sessions = _sessions_only(concurrency.peak_concurrent_sessions)
 
 
-def _recommendations(p: Project) -> str:
-    """Folder of the recommendation lists and their quality, made from the loaded sessions once."""
-    stage = f"recommendations/{p.landed('listing_pages', 'viewers', 'watch_sessions')}"
+viewer_sittings = _sessions_only(viewing.viewer_sittings)
+movie_dropoff_curve = _sessions_only(viewing.movie_dropoff_curve)
+
+
+def daily_figures_as_reported(spark: SparkSession, source: str) -> DataFrame:
+    """The figures of each day as known on each date on which the log received a row."""
+    return viewing.daily_figures_as_reported(_p(spark, source).session_log())
+
+
+def compare_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    """How much each cohort of viewers watches, beside the control group."""
+    p = _p(spark, source)
+    return experiments.compare_cohorts(p.star().watch_sessions, p.viewers())
+
+
+# Models of viewers and movies ------------------------------------------------------
+
+_STAR_INPUTS = ("listing_pages", "viewers", "watch_sessions")
+
+
+def _made_once(p: Project, name: str, tables: tuple[str, ...], make: Callable[[str], None]) -> str:
+    """The folder that ``make`` filled from the landed ``tables``; it is made again only for other files."""
+    stage = f"{name}/{p.landed(*tables)}"
     path = p.ws.current(stage)
     if path is None:
         path = p.ws.new_version(stage)
+        make(path)
+        p.ws.commit(stage, path)
+    return path
+
+
+def _recommendations(p: Project) -> str:
+    """Folder of the recommendation lists and their quality."""
+    def make(path: str) -> None:
         learning, held_out = recommend.hold_out_latest(p.star().watch_sessions)
         recommend.recommend(learning, path).write.parquet(f"{path}/lists")
         lists = p.spark.read.parquet(f"{path}/lists")
         recommend.hit_rates(lists, learning, held_out, path).write.parquet(f"{path}/quality")
-        p.ws.commit(stage, path)
-    return path
+
+    return _made_once(p, "recommendations", _STAR_INPUTS, make)
 
 
 def recommend_movies(spark: SparkSession, source: str) -> DataFrame:
@@ -222,6 +252,44 @@ def recommendation_quality(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(f"{_recommendations(_p(spark, source))}/quality")
 
 
+def similar_movies(spark: SparkSession, source: str) -> DataFrame:
+    """Ten movies with the most similar overview for each movie of the catalog, best first."""
+    p = _p(spark, source)
+
+    def make(path: str) -> None:
+        overviews = C.first_listing_per_movie(p.raw_listings()).select(F.col("id").alias("movie_id"), "overview")
+        similar.similar_movies(overviews, f"{path}/weights").write.parquet(f"{path}/lists")
+
+    return spark.read.parquet(f"{_made_once(p, 'similar_movies', ('listing_pages',), make)}/lists")
+
+
+def viewer_lapse_risk(spark: SparkSession, source: str) -> DataFrame:
+    """Each viewer's chance of watching nothing for four weeks, from two dates on."""
+    p = _p(spark, source)
+
+    def make(path: str) -> None:
+        lapse.viewer_lapse_risk(p.star().watch_sessions, f"{path}/days").write.parquet(f"{path}/risk")
+
+    return spark.read.parquet(f"{_made_once(p, 'lapse_risk', _STAR_INPUTS, make)}/risk")
+
+
+def _segments(p: Project) -> str:
+    def make(path: str) -> None:
+        segments.write_segments(segments.viewer_profiles(p.star().watch_sessions, p.catalog()), path)
+
+    return _made_once(p, "segments", _STAR_INPUTS, make)
+
+
+def viewer_segments(spark: SparkSession, source: str) -> DataFrame:
+    """The segment of similar habits that each viewer belongs to."""
+    return spark.read.parquet(f"{_segments(_p(spark, source))}/viewers")
+
+
+def viewer_segment_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """Size and mean habits of each segment of viewers."""
+    return spark.read.parquet(f"{_segments(_p(spark, source))}/segments")
+
+
 def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     return A.late_arrival_profile(_p(spark, source).session_log())
 
@@ -317,6 +385,11 @@ def movie_catalog_history(spark: SparkSession, source: str) -> DataFrame:
     return history.movie_catalog_history(_p(spark, source))
 
 
+def release_quarantined_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Quarantined sessions that the next catalog lets into the loaded tables, and those that still wait."""
+    return release.released_tables(_p(spark, source)).outcome
+
+
 def catalog_changes_between_loads(spark: SparkSession, source: str) -> DataFrame:
     """Movies added, dropped or moved to another popularity tier by the latest catalog load."""
     old, new = history.commit_catalog_loads(_p(spark, source))[-2:]

@@ -95,6 +95,17 @@ def validate_star(catalog: DataFrame, users: DataFrame, flagged_sessions: DataFr
     return out.select(*CHECK_COLUMNS)
 
 
+def raise_on_violations(checks: DataFrame) -> None:
+    """Raises StarValidationError if a check other than a reference check failed."""
+    failures = [
+        (r.table_name, r.check_name, r.column_name, r.violations)
+        for r in checks.collect()
+        if r.check_name != "foreign_key" and r.violations
+    ]
+    if failures:
+        raise StarValidationError(failures)
+
+
 def quarantine_reason() -> F.Column:
     return (
         F.when(F.col("missing_user") & F.col("missing_movie"), F.lit("missing_user_and_movie"))
@@ -152,14 +163,7 @@ def load_star(
     # instead of recomputing the shuffle three times (lost blocks recompute).
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checks = validate_star(catalog, users, flagged).collect()
-        failures = [
-            (r.table_name, r.check_name, r.column_name, r.violations)
-            for r in checks
-            if r.check_name != "foreign_key" and r.violations
-        ]
-        if failures:
-            raise StarValidationError(failures)
+        raise_on_violations(validate_star(catalog, users, flagged))
         path = ws.new_version(stage)
         orphan = F.col("missing_user") | F.col("missing_movie")
         conform_movies(catalog).write.parquet(f"{path}/movies")

@@ -5,7 +5,7 @@ import pytest
 from cinelake import blocks, jobs
 from cinelake.plans import analytics as A
 from cinelake.plans import catalog as C
-from cinelake.plans import concurrency, history
+from cinelake.plans import concurrency, experiments, history, release, viewing
 from cinelake.plans import features as X
 from cinelake.plans import reports as R
 from cinelake.plans import refresh as F
@@ -82,6 +82,11 @@ CASES = {
     "catalog_changes_between_loads": (jobs.catalog_changes_between_loads, history.CATALOG_CHANGES_SQL),
     "dashboard_panels": (jobs.dashboard_panels, F.DASHBOARD_PANELS_SQL),
     "retention_by_first_week": (jobs.retention_by_first_week, A.RETENTION_SQL),
+    "viewer_sittings": (jobs.viewer_sittings, viewing.VIEWER_SITTINGS_SQL),
+    "movie_dropoff_curve": (jobs.movie_dropoff_curve, viewing.MOVIE_DROPOFF_SQL),
+    "daily_figures_as_reported": (jobs.daily_figures_as_reported, viewing.DAILY_FIGURES_SQL),
+    "compare_cohorts": (jobs.compare_cohorts, experiments.COMPARE_COHORTS_SQL),
+    "release_quarantined_sessions": (jobs.release_quarantined_sessions, release.RELEASED_SESSIONS_SQL),
 }
 
 BLOCK_JOBS = {
