@@ -73,7 +73,9 @@ class Index(NamedTuple):
     answers: list[np.ndarray]
     vocabulary: np.ndarray  # sorted hashes of the items' terms
     maybe: np.ndarray  # whether a term may begin with these 16 bits
-    bounds: np.ndarray  # by term and block, the largest weight
+    first: np.ndarray  # by term, where its blocks begin in the next two; one more at the end
+    block: np.ndarray  # blocks that hold the term
+    bound: np.ndarray  # the term's largest weight there
     terms: list[np.ndarray]  # by block, its terms
     weights: list[np.ndarray]  # by block, the weight of its terms in its items
     half: int  # words between the starts of passages
@@ -124,17 +126,25 @@ def build_index(items: list[tuple[int, str | None, str]], total: Statistics) ->
     ids = [items[i][0] for i in kept + few]
     whole = [whole[i] for i in kept]
     vocabulary = np.unique(np.concatenate([*whole, np.zeros(0, np.uint64)]))
-    counts = np.zeros((len(vocabulary), len(kept)), np.float32)
-    for column, terms in enumerate(whole):
-        np.add.at(counts[:, column], np.searchsorted(vocabulary, terms), 1)
-    found_in = total.found_in[np.searchsorted(total.terms, vocabulary)][:, None]
+    # Only terms that an item holds are stored: memory grows with the words of the items.
+    sizes = np.array([len(w) for w in whole], np.int64)
+    held = np.repeat(np.arange(len(kept)), sizes) * len(vocabulary)
+    held, counts = np.unique(held + np.searchsorted(vocabulary, np.concatenate([*whole, vocabulary[:0]])), return_counts=True)
+    item, term = np.divmod(held, max(len(vocabulary), 1))
+    found_in = total.found_in[np.searchsorted(total.terms, vocabulary)]
     rarity = np.log(1 + (total.items - found_in + 0.5) / (found_in + 0.5))
-    length = counts.sum(axis=0)
-    norm = _K1 * (1 - _B + _B * length / max(total.words / max(total.items, 1), 1))
-    weights = rarity * counts * (_K1 + 1) / (counts + norm)
-    weights = (weights / weights.sum(axis=0)).astype(np.float32)
-    blocks = [weights[:, i : i + ITEMS_PER_BLOCK] for i in range(0, len(kept), ITEMS_PER_BLOCK)]
-    used = [np.flatnonzero(b.any(axis=1)) for b in blocks]
+    norm = _K1 * (1 - _B + _B * sizes / max(total.words / max(total.items, 1), 1))
+    weights = rarity[term] * counts * (_K1 + 1) / (counts + norm[item])
+    weights = (weights / np.bincount(item, weights, len(kept))[item]).astype(np.float32)
+    used, blocks = [], []
+    for start in range(0, len(kept), ITEMS_PER_BLOCK):
+        a, b = np.searchsorted(item, (start, start + ITEMS_PER_BLOCK))
+        own, row = np.unique(term[a:b], return_inverse=True)
+        used.append(own)
+        blocks.append(np.zeros((len(own), min(ITEMS_PER_BLOCK, len(kept) - start)), np.float32))
+        blocks[-1][row, item[a:b] - start] = weights[a:b]
+    by_term = np.concatenate([*used, np.zeros(0, np.int64)])
+    order = np.argsort(by_term, kind="stable")
     maybe = np.zeros(1 << 16, bool)
     maybe[vocabulary >> np.uint64(48)] = True
     return Index(
@@ -143,9 +153,11 @@ def build_index(items: list[tuple[int, str | None, str]], total: Statistics) ->
         [parts[1][i] for i in kept],
         vocabulary,
         maybe,
-        np.stack([b.max(axis=1) for b in blocks], axis=1) if blocks else np.zeros((0, 0), np.float32),
+        np.searchsorted(by_term[order], np.arange(len(vocabulary) + 1)),
+        np.repeat(np.arange(len(used)), [len(u) for u in used])[order],
+        np.concatenate([*(b.max(axis=1) for b in blocks), np.zeros(0, np.float32)])[order],
         used,
-        [b[u] for b, u in zip(blocks, used)],
+        blocks,
         max(16, total.longest),
         short,
         {size: np.array(keys, np.uint64) for size, keys in by_size.items()},
@@ -203,9 +215,11 @@ def search(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, flo
         first_half = np.cumsum(halves) - halves
         half = first_half[text] + (known - run.bounds[text]) // index.half
         half, term = np.divmod(np.unique(half * len(index.vocabulary) + term), len(index.vocabulary))
-        starts = np.flatnonzero(np.diff(half, prepend=-1))
-        sums = np.zeros((int(halves.sum()) + 1, index.bounds.shape[1]), np.float32)
-        sums[half[starts]] = np.add.reduceat(index.bounds[term], starts, axis=0)
+        n = index.first[term + 1] - index.first[term]
+        at = np.arange(n.sum()) + np.repeat(index.first[term] - np.cumsum(n) + n, n)
+        shape = int(halves.sum()) + 1, len(index.terms)
+        cell = np.repeat(half * shape[1], n) + index.block[at]
+        sums = np.bincount(cell, index.bound[at], shape[0] * shape[1]).reshape(shape)
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for passage, block in np.argwhere(sums[:-1] + sums[1:] >= LEAST_SCORE - 1e-4).tolist():
             a, b = np.searchsorted(half, (passage, passage + 2))
