@@ -98,23 +98,15 @@ def format_conversations(turns: DataFrame, *keys: str) -> DataFrame:
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     head = F.concat(F.lit(START), _role_line(role), F.lit("\n"))
-    piece = F.struct("turn", head.alias("head"), escape(text).alias("body"), (role == LEARNED_ROLE).alias("learned"))
-    pieces = turns.groupBy(*keys).agg(F.array_sort(F.collect_list(piece)).alias("pieces"))
-    end = len(END)
-    empty = F.array().cast("array<struct<start:bigint,length:bigint>>")
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans")),
-        lambda a, p: F.struct(
-            (a["at"] + F.length(p["head"]) + F.length(p["body"]) + end).alias("at"),
-            F.when(
-                p["learned"],
-                F.concat(a["spans"], F.array(F.struct(
-                    (a["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).cast("long").alias("length")
-                ))),
-            ).otherwise(a["spans"]).alias("spans"),
-        ),
-    )["spans"]
+    pieces = turns.select(*keys, "turn", head.alias("head"), escape(text).alias("body"), (role == LEARNED_ROLE).alias("learned"))
+    # Running sums give each turn its place, so that time grows with the number of turns.
+    before = Window.partitionBy(*keys).orderBy("turn", "head", "body", "learned").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.coalesce(F.sum(F.length("head") + F.length("body") + len(END)).over(before), F.lit(0))
+    piece = F.struct(at.alias("at"), "head", "body", "learned")
+    pieces = pieces.select(*keys, piece.alias("piece")).groupBy(*keys).agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    spans = F.transform(F.filter("pieces", lambda p: p["learned"]), lambda p: F.struct(
+        (p["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).cast("long").alias("length")
+    ))
     whole = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit(END))), "")
     return pieces.select(*keys, whole.alias("formatted"), spans.alias("loss_spans"))
 
