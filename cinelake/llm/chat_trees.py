@@ -65,9 +65,11 @@ def root_to_leaf_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     level = level.select("tree", "node", F.when(F.col("known"), F.col("up")).alias("up"), "sum", "n")
     levels = [scratch.save(level, "up-0")]
     open_, total = levels[0].where("up is not null").count(), nodes.count()
+    # Messages that have reached their root are done; each step joins the others only.
+    done = levels[0].where("up is null")
     while open_ and 1 << len(levels) <= 2 * total:
-        level = levels[-1]
-        above = level.select(
+        level = levels[-1].where("up is not null")
+        above = done.unionByName(level).select(
             "tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("sum").alias("s2"), F.col("n").alias("n2")
         )
         joined = level.join(above, ["tree", "up"], "left").select(
@@ -75,10 +77,11 @@ def root_to_leaf_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             (F.col("sum") + F.coalesce("s2", F.lit(0.0))).alias("sum"), (F.col("n") + F.coalesce("n2", F.lit(0))).alias("n"),
         )
         levels.append(scratch.save(joined, f"up-{len(levels)}"))
+        done = done.unionByName(levels[-1].where("up is null"))
         open_ = levels[-1].where("up is not null").count()
 
     parents = levels[0].where("up is not null").select("tree", F.col("up").alias("node")).distinct()
-    leaves = levels[-1].where("up is null").join(parents, ["tree", "node"], "left_anti")
+    leaves = done.join(parents, ["tree", "node"], "left_anti")
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("sum") / F.col("n")), "node")
     chosen = leaves.withColumn("branch", F.row_number().over(best)).where(F.col("branch") <= branches)
     path = chosen.select("tree", F.col("node").alias("leaf_id"), "branch", (F.col("n") - 1).alias("turn"), "node")
