@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from cinelake import jobs
 from cinelake.plans import segments, similar
@@ -134,3 +135,20 @@ def test_a_release_loads_each_waiting_session_once(spark, tmp_dir):
             (2, "missing_user"), (3, "missing_movie"), (5, "missing_user")]
         assert sorted((r.movie_id, r.title) for r in tables.movies.collect()) == [(1, "First"), (2, "Second")]
         assert tables.users.count() == 1
+
+
+def test_blocks_of_movies_with_frequent_and_rare_words_find_the_best_of_all(monkeypatch):
+    for name, value in {"_COMPARED_AT_ONCE": 16, "_ASKED_AT_ONCE": 7, "_RARE": 6}.items():
+        monkeypatch.setattr(similar, name, value)
+    draw = np.random.default_rng(8)
+    words = [np.unique(draw.zipf(1.4, draw.integers(1, 20)) % 60) for _ in range(90)]
+    weights = [(w := draw.random(len(own)) + 1) / np.linalg.norm(w) for own in words]
+    index = similar._index(pa.table({"movie_id": np.arange(90) * 3, "words": words, "weights": weights}))
+    assert {True, False} == set((index.column < 0).tolist())
+    row, word = np.repeat(np.arange(90), [len(w) for w in words]), np.searchsorted(index.words, np.concatenate(words))
+    found = similar._most_similar(index, np.arange(90) * 3, row, word, np.concatenate(weights), 10)
+    every = np.zeros((90, 60))
+    every[row, np.concatenate(words)] = np.concatenate(weights)
+    scores = every @ every.T
+    np.fill_diagonal(scores, 0)
+    assert np.allclose(np.where(found < 0, 0, np.take_along_axis(scores, found, axis=1)), -np.sort(-scores, axis=1)[:, :10])
