@@ -1,14 +1,13 @@
 """Merging the session log into a sessions table keyed by session_id.
 
-The table keeps, per session_id, the delivery with the latest received_at, and is
-partitioned by the week of the session's start, so a day of arrivals rewrites only
-the weeks it touches (late rows and re-sends reach back about three weeks) and the
-table stays at a few dozen partition folders a year.
+The table keeps, per session_id, the delivery with the latest received_at.  A day of
+arrivals writes only the sessions it adds or replaces.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +63,15 @@ def merge_by_arrival_day(table: KeyedTable, session_log: DataFrame) -> list[str]
 
     Returns the batch ids merged by this call (empty on a rerun).
     """
-    merged = []
     batches = arrival_batches(session_log)
     done = table.committed_batches(list(batches.values()))
-    for day, batch_id in batches.items():
-        if batch_id in done:
-            continue
-        outcome = table.merge(day_batch(session_log, day), batch_id)
-        KeyedTable.release(outcome)
-        merged.append(batch_id)
-    return merged
+    waiting = {day: batch_id for day, batch_id in batches.items() if batch_id not in done}
+    folder = f"{table.root}/days/{uuid.uuid4().hex}"
+    if len(waiting) > 1:  # one pass over the log instead of one for each day
+        day = F.to_date("received_at")
+        session_log.where(day.isin(list(waiting))).withColumn("day", day).write.partitionBy("day").parquet(folder)
+    for day, batch_id in waiting.items():
+        several = len(waiting) > 1
+        rows = table.spark.read.schema(SESSION_LOG).parquet(f"{folder}/day={day}") if several else day_batch(session_log, day)
+        table.merge(rows, batch_id)
+    return list(waiting.values())

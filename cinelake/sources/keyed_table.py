@@ -6,37 +6,39 @@ session, or the smallest list position of a listing).  A batch row replaces the
 stored row of its key only when it ranks strictly better, so exact copies and
 older re-sends change nothing.  Keys may compare NULL-safely (a NULL id is then a key).
 
-A merge rewrites only the partitions that gain or lose a row, into a fresh version
-folder, and then appends one commit record naming the new partition folders and
-the batch id.  Files are never changed or removed: readers of an older version
-keep working, a crash before the commit leaves the table as it was, and a batch
+A merge looks up the keys of its batch and writes only the rows that win, into a fresh
+version folder; then it appends the commit records that name the folder and the batch id.
+Its cost follows the batch, not the table.  Replaced rows stay in their folders, and readers
+take the row that ranks first of each key.  Once many folders have gathered, the next merge
+first writes the current rows into one.  Files are never changed or removed: readers of an
+older version keep working, a crash before the commit leaves the table as it was, and a batch
 whose id is committed is skipped when merged again.  One writer at a time.
 
 Layout under ``root``:
-  data/v=<version>/__dir=<partition>/part-*.parquet
-  _commits/   append-only rows (version, batch_id, part, path)
+  data/v=<version>/part-*.parquet
+  _commits/   append-only rows (version, batch_id, part, path, rows, whole): by how many rows
+              a partition grew, and whether the folder holds the whole table
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from urllib.parse import unquote
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cinelake.operators.dedup import keep_first
 
 _PART = "__part"
-_DIR = "__dir"
-_COMMIT_SCHEMA = "version string, batch_id string, part string, path string"
+#: Folders that readers put together, at most.
+_MOST_FOLDERS = 24
+_COMMIT_SCHEMA = "version string, batch_id string, part string, path string, rows long, whole boolean"
 
 
 @dataclass
@@ -47,13 +49,6 @@ class MergeOutcome:
     version: str
     inserted: DataFrame  # winning batch rows: new keys and better-ranked versions
     replaced: DataFrame  # stored rows the winners replaced
-    partitions: list[str]
-    _cached: list[DataFrame] = field(default_factory=list)
-
-
-def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
-    eq = (lambda a, b: a.eqNullSafe(b)) if null_safe else (lambda a, b: a == b)
-    return reduce(lambda a, b: a & b, [eq(left[k], right[k]) for k in keys])
 
 
 class KeyedTable:
@@ -66,7 +61,6 @@ class KeyedTable:
         rank_col: str,
         newest_wins: bool,
         partition: Callable[[], Column],
-        files_per_partition: int = 4,
         null_keys: bool = False,
     ):
         self.spark = spark
@@ -76,37 +70,38 @@ class KeyedTable:
         self.rank_col = rank_col
         self.newest_wins = newest_wins
         self.partition = partition
-        self.files_per_partition = files_per_partition
         # NULL-safe key matching costs a reshuffle (its join keys are expressions);
         # use it only for tables whose keys can be NULL.
         self.null_keys = null_keys
-        self._paths: dict[str, str] | None = None
+        self._folders: list[str] | None = None
         self._known: dict[str, bool] = {}
 
     # Reading ---------------------------------------------------------------------
     def commit_log(self) -> DataFrame | None:
-        """The commit records as a DataFrame (version, batch_id, part, path), or None."""
+        """The commit records as a DataFrame, or None."""
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
         except AnalysisException:
             return None
 
-    def _load_paths(self) -> None:
-        """Current folder per partition: the latest commit naming it (one row per partition)."""
-        log = self.commit_log()
-        paths: dict[str, str] = {}
-        if log is not None:
-            latest = log.where(F.col("part").isNotNull()).groupBy("part").agg(
-                F.max_by(F.col("path"), F.col("version")).alias("path")
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows, oldest first: the last whole one and those since."""
+        if self._folders is None:
+            log = self.commit_log()
+            rows = [] if log is None else (
+                log.where("path is not null").groupBy("version", "path").agg(F.max("whole")).orderBy("version").collect()
             )
-            # A NULL path records a partition that a merge left empty.
-            paths = {r["part"]: r["path"] for r in latest.collect() if r["path"] is not None}
-        self._paths = paths
+            start = max((i for i, row in enumerate(rows) if row[2]), default=0)
+            self._folders = [row["path"] for row in rows[start:]]
+        return list(self._folders)
 
     def partition_paths(self) -> dict[str, str]:
-        if self._paths is None:
-            self._load_paths()
-        return dict(self._paths)
+        """The folder that last changed each partition, for partitions that have rows."""
+        log = self.commit_log()
+        if log is None:
+            return {}
+        changed = log.where("part is not null").groupBy("part").agg(F.max_by("path", "version").alias("path"), F.sum("rows").alias("rows"))
+        return dict(changed.where("rows > 0").select("part", "path").collect())
 
     def committed_batches(self, batch_ids: Sequence[str]) -> set[str]:
         """Which of ``batch_ids`` are committed (looked up in the log, not loaded whole)."""
@@ -132,14 +127,18 @@ class KeyedTable:
         return log.select("version").distinct()
 
     def _stored(self) -> DataFrame:
-        paths = list(self.partition_paths().values())
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).withColumn(_PART, F.lit(None).cast("string"))
-        return self.spark.read.parquet(*paths)
+        """All stored versions of the rows."""
+        schema = StructType([*self.schema.fields, StructField(_PART, StringType())])
+        folders = self.folders()
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        rank = F.col(self.rank_col)
+        return keep_first(stored, self.keys, [rank.desc() if self.newest_wins else rank.asc_nulls_last()])
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        return self._stored().select(*self.schema.fieldNames())
+        return self._current(self._stored()).select(*self.schema.fieldNames())
 
     # Merging ---------------------------------------------------------------------
     def _better(self, new: Column, old: Column) -> Column:
@@ -158,6 +157,8 @@ class KeyedTable:
         """
         if self.is_committed(batch_id):
             return None
+        if len(self.folders()) >= _MOST_FOLDERS:
+            self._gather()
         keys, rank = self.keys, self.rank_col
         fields = self.schema.fieldNames()
         order = F.col(rank).desc() if self.newest_wins else F.col(rank).asc()
@@ -165,78 +166,56 @@ class KeyedTable:
             _PART, self.partition().cast("string")
         )
         stored = self._stored()
-        old = stored.select(*keys, F.col(rank).alias("__old_rank"), F.col(_PART).alias("__old_part"))
-        incoming_keys = incoming.select(*keys)
-        old = old.join(incoming_keys, _match(old, incoming_keys, keys, self.null_keys), "left_semi")
-        old_keys = old.select(*[F.col(k).alias(f"__o_{k}") for k in keys], "__old_rank", "__old_part")
+        # Of the stored keys, only those of the batch are kept before anything is grouped.
+        asked = batch.select(*[F.col(k).alias(f"__o_{k}") for k in keys])
         eq = (lambda a, b: a.eqNullSafe(b)) if self.null_keys else (lambda a, b: a == b)
-        cond = reduce(lambda a, b: a & b, [eq(incoming[k], old_keys[f"__o_{k}"]) for k in keys])
+
+        def same_keys(rows: DataFrame, others: DataFrame) -> Column:
+            return reduce(lambda a, b: a & b, [eq(rows[k], others[f"__o_{k}"]) for k in keys])
+
+        versions = stored.select(*keys, rank, _PART)
+        old = self._current(versions.join(asked, same_keys(versions, asked), "left_semi")).select(
+            *[F.col(k).alias(f"__o_{k}") for k in keys], F.col(rank).alias("__old_rank"), F.col(_PART).alias("__old_part")
+        )
         winners = (
-            incoming.join(old_keys, cond, "left")
+            incoming.join(old, same_keys(incoming, old), "left")
             .where(F.col("__old_rank").isNull() | self._better(F.col(rank), F.col("__old_rank")))
             .drop(*[f"__o_{k}" for k in keys])
         )
-        # The winners feed the partition list, the rewrite and any side output.
-        winners = winners.persist(StorageLevel.MEMORY_AND_DISK)
-        win_keys = winners.select(*keys)
-        # Partitions a winner lands in always get rows; those that only lose a
-        # replaced row may end up empty.
-        gaining = winners.select(F.col(_PART).alias("p"), F.lit(True).alias("gains"))
-        losing = winners.where(F.col("__old_part").isNotNull()).select(
-            F.col("__old_part").alias("p"), F.lit(False).alias("gains")
+        # The commit and any side output read the winners from the new folder.
+        version, path = self._new_version()
+        winners.write.parquet(path)
+        winners = self.spark.read.schema(winners.schema).parquet(path)
+        lost = winners.where(F.col("__old_part").isNotNull()).select(
+            *[F.col(k).alias(f"__o_{k}") for k in keys], F.col("__old_rank").alias("__o_rank")
         )
-        touched_rows = gaining.unionByName(losing).groupBy("p").agg(F.max("gains").alias("gains")).collect()
-        touched_list = sorted(r["p"] for r in touched_rows)
-        losing_only = {r["p"] for r in touched_rows if not r["gains"]}
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        base = f"{self.root}/data/v={version}"
-        # Rewrite the touched partitions: their stored rows minus replaced keys, plus
-        # the winners, spread over a few files per partition.  One job.
-        touched = stored.where(F.col(_PART).isin(touched_list))
-        kept = touched.join(win_keys, _match(touched, win_keys, keys, self.null_keys), "left_anti")
-        out = kept.unionByName(winners.select(*fields, _PART)).withColumn(_DIR, F.col(_PART))
-        spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.files_per_partition))
-        if touched_list:
-            out.repartition(F.col(_DIR), spread).write.partitionBy(_DIR).parquet(base)
-        # Only a partition that merely lost rows can come out empty; list the
-        # written folders just in that case.
-        written = set(self._written_parts(base)) if losing_only else set(touched_list)
-        parts = [p for p in touched_list if p in written]
-        emptied = [p for p in touched_list if p not in written]
-        replaced = stored.join(win_keys, _match(stored, win_keys, keys, self.null_keys), "left_semi").select(*fields)
-        outcome = MergeOutcome(batch_id, version, winners.select(*fields), replaced, parts, [winners])
+        replaced = stored.join(lost, same_keys(stored, lost) & (stored[rank] == lost["__o_rank"]), "left_semi")
+        outcome = MergeOutcome(batch_id, version, winners.select(*fields), replaced.select(*fields))
         if before_commit is not None:
             before_commit(outcome, version)
-        commit = [(version, batch_id, p, f"{base}/{_DIR}={p}") for p in parts]
-        commit += [(version, batch_id, p, None) for p in emptied]
-        commit = commit or [(version, batch_id, None, None)]
-        self.spark.createDataFrame(commit, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits"
-        )
-        paths = self.partition_paths()
-        paths.update({p: f"{base}/{_DIR}={p}" for p in parts})
-        for p in emptied:
-            paths.pop(p, None)
-        self._paths = paths
+        gained = winners.select(F.col(_PART).alias("part"), F.lit(1).alias("rows"))
+        gone = winners.where(F.col("__old_part").isNotNull()).select("__old_part", F.lit(-1))
+        self._commit(gained.union(gone).groupBy("part").agg(F.sum("rows").alias("rows")), version, batch_id, path)
         self._known[batch_id] = True
         return outcome
 
-    def _written_parts(self, base: str) -> list[str]:
-        """Partition values of the folders a write produced, from its file listing."""
-        try:
-            files = self.spark.read.parquet(base).inputFiles()
-        except AnalysisException:
-            return []
-        marker = f"/{_DIR}="
-        found = set()
-        for f in files:
-            if marker in f:
-                found.add(unquote(f.split(marker, 1)[1].split("/", 1)[0]))
-        return sorted(found)
-
-    @staticmethod
-    def release(outcome: MergeOutcome | None) -> None:
-        """Frees the cached rows of a merge outcome once its changes are consumed."""
-        if outcome is not None:
-            for df in outcome._cached:
-                df.unpersist()
+    def _new_version(self) -> tuple[str, str]:
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return version, f"{self.root}/data/v={version}"
+
+    def _commit(self, grown: DataFrame | None, version: str, batch_id: str | None, path: str) -> None:
+        """Appends a record of the folder and one for each partition that ``grown`` (part, rows) names."""
+        records = self.spark.range(1).select(F.lit(None).cast("string").alias("part"), F.lit(0).cast("long").alias("rows"))
+        if grown is not None:
+            records = records.union(grown)
+        records.select(
+            F.lit(version).alias("version"), F.lit(batch_id).cast("string").alias("batch_id"), "part", F.lit(path).alias("path"),
+            "rows", F.lit(grown is None).alias("whole"),
+        ).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._folders = [path] if grown is None else [*self.folders(), path]
+
+    def _gather(self) -> None:
+        """Writes the current rows into one folder, which readers use from then on."""
+        version, path = self._new_version()
+        self._current(self._stored()).write.parquet(path)
+        self._commit(None, version, None, path)

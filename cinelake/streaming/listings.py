@@ -55,7 +55,7 @@ def extract_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, availa
             faulty_pages(parsed).write.parquet(f"{table.root}/quarantine/v={version}")
 
         rows = explode_results(parsed).select(*RAW_LISTING_COLUMNS)
-        KeyedTable.release(table.merge(rows, f"{prefix}#{batch_id}", before_commit=write_quarantine))
+        table.merge(rows, f"{prefix}#{batch_id}", before_commit=write_quarantine)
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 

@@ -37,7 +37,7 @@ def ingest_sessions(stream: DataFrame, table: KeyedTable, checkpoint: str, avail
     prefix = checkpoint.rstrip("/")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        KeyedTable.release(table.merge(batch, f"{prefix}#{batch_id}"))
+        table.merge(batch, f"{prefix}#{batch_id}")
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -101,7 +101,7 @@ def viewer_minutes(stream: DataFrame, table: KeyedTable, checkpoint: str, availa
         _minute_deltas(outcome).write.parquet(f"{table.root}/minute_deltas/v={version}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        KeyedTable.release(table.merge(batch, f"{prefix}#{batch_id}", before_commit=write_deltas))
+        table.merge(batch, f"{prefix}#{batch_id}", before_commit=write_deltas)
 
     return _run(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 

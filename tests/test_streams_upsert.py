@@ -11,6 +11,7 @@ from cinelake.plans.catalog import clean_catalog
 from cinelake.schemas import LISTING_PAGES, SESSION_LOG
 from cinelake.streaming import listings as SL
 from cinelake.streaming import sessions as SS
+from cinelake.sources import keyed_table
 from cinelake.streaming.sinks import SnapshotSink
 from cinelake.plans.project import Project
 from landing import GENRES, movie, page_row, session, write_landing
@@ -200,3 +201,17 @@ def test_resend_moving_to_another_week_leaves_no_stale_copy(spark, tmp_dir):
     reopened = upsert.sessions_table(spark, tmp_dir + "/t")
     assert sorted(tuple(r) for r in reopened.read().collect()) == got
     assert "2026-06-01" not in reopened.partition_paths()
+
+
+def test_a_merge_writes_no_more_rows_than_its_batch(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_MOST_FOLDERS", 3)
+    start = dt.datetime(2026, 6, 1, 10)
+    stored = [session(k, 1, 1, start, mins=5, received_at=start) for k in range(50)]
+    table = upsert.sessions_table(spark, tmp_dir + "/t")
+    table.merge(spark.createDataFrame(stored, SESSION_LOG), "first")
+    for day in range(1, 5):
+        again = session(day, 1, 1, start, mins=9, received_at=start + dt.timedelta(days=day))
+        table.merge(spark.createDataFrame([again, stored[9]], SESSION_LOG), f"day {day}")
+        assert spark.read.parquet(table.folders()[-1]).count() == 1 and len(table.folders()) <= 3
+        stored[day] = again
+        assert sorted(map(tuple, upsert.sessions_table(spark, tmp_dir + "/t").read().collect())) == stored
