@@ -51,6 +51,7 @@ def test_dedup_plans_a_group_limit(spark):
 
     text = plan_text(current_sessions(p.session_log()))
     assert "WindowGroupLimit" in text
+    assert plan_text(current_sessions(p.session_log()), mode="simple").count("Sort ") == 1  # not before the shuffle too
 
 
 def test_rank_report_limits_rows_per_genre(spark):
