@@ -24,7 +24,7 @@ from cinelake.operators.quality import (
 from cinelake.plans.catalog import CATALOG_CTES_SQL, first_listing_per_movie, tier_cut_points, usable_listings
 from cinelake.plans.features import with_completion_score
 from cinelake.plans.project import Project
-from cinelake.plans.star import STAR_CTES_SQL, conform_movies, flag_orphans
+from cinelake.plans.star import STAR_CTES_SQL, conform_movies
 from cinelake.schemas import CATALOG, CATALOG_COLUMNS, DECIMALS, MAX_LENGTHS, RAW_LISTING_COLUMNS, REQUIRED
 from cinelake.sources.csv_stage import read_csv, write_csv
 from cinelake.sources.listing_pages import explode_results, parse_pages
@@ -116,9 +116,7 @@ def conform_types(spark: SparkSession, source: str) -> DataFrame:
 # Integrity checks ----------------------------------------------------------------
 
 def _inputs(p: Project):
-    users = p.users()
-    catalog = p.catalog().select(*CATALOG_COLUMNS)
-    return catalog, users, flag_orphans(p.sessions_current(), users, catalog)
+    return p.catalog().select(*CATALOG_COLUMNS), p.users(), p.flagged_sessions()
 
 
 def check_primary_key(spark: SparkSession, source: str) -> DataFrame:

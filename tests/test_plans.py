@@ -54,6 +54,18 @@ def test_dedup_plans_a_group_limit(spark):
     assert plan_text(current_sessions(p.session_log()), mode="simple").count("Sort ") == 1  # not before the shuffle too
 
 
+def test_sessions_are_not_shuffled_to_find_orphans(spark):
+    p = Project(spark, SRC)
+    flagged = p.flagged_sessions()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # smaller than users and catalog
+    try:
+        text = plan_text(flagged.select("*"), mode="simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert text.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in text
+
+
 def test_rank_report_limits_rows_per_genre(spark):
     text = plan_text(jobs.report_rank_in_genre(spark, SRC))
     assert "WindowGroupLimit" in text
