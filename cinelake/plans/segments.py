@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.labels import time_of_day
+from cinelake.operators.aggregates import deal_out
 
 GENRES = ["Action", "Drama", "Thriller", "Adventure"]
 DAY_PARTS = ["Morning", "Afternoon", "Evening", "Night"]
@@ -22,15 +23,14 @@ _SETTLED, _MOST_PASSES = 0.001, 200
 
 def viewer_profiles(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     """user_id and the nine shares of ``PROFILE``, for viewers with sessions of catalog movies."""
-    part = time_of_day(F.col("watch_hour"))
-    per_movie = sessions.where("user_id is not null").groupBy("user_id", "movie_id").agg(
+    # Viewers seldom watch a movie twice, so counting per viewer and movie first would hold a group for each session.
+    known = sessions.where("user_id is not null and movie_id is not null")
+    watched = known.select("user_id", "movie_id", "completed", time_of_day(F.col("watch_hour")).alias("part"))
+    joined = watched.join(catalog.select("movie_id", "genre"), "movie_id").drop("movie_id")
+    counted = deal_out(joined, "user_id", known.count()).groupBy("user_id").agg(
         F.count("*").alias("n"), F.count_if(F.col("completed")).alias("completed"),
-        *[F.count_if(part == name).alias(name.lower()) for name in DAY_PARTS],
-    )
-    joined = per_movie.join(catalog.select("movie_id", "genre"), "movie_id")
-    genres = [F.sum(F.when(F.col("genre") == name, F.col("n")).otherwise(0)).alias(name.lower()) for name in GENRES]
-    counted = joined.groupBy("user_id").agg(
-        F.sum("n").alias("n"), *genres, *[F.sum(c).alias(c) for c in PROFILE[len(GENRES) :]]
+        *[F.count_if(F.col("genre") == name).alias(name.lower()) for name in GENRES],
+        *[F.count_if(F.col("part") == name).alias(name.lower()) for name in DAY_PARTS],
     )
     return counted.select("user_id", *[(F.col(c) / F.col("n")).alias(c) for c in PROFILE])
 

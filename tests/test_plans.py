@@ -66,6 +66,18 @@ def test_sessions_are_not_shuffled_to_find_orphans(spark):
     assert text.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in text
 
 
+def test_viewer_profiles_group_a_bounded_number_of_sessions_per_task(spark, monkeypatch):
+    from cinelake.operators import aggregates
+    from cinelake.plans.segments import viewer_profiles
+
+    p = Project(spark, SRC)
+    sessions = p.star().watch_sessions
+    known = sessions.where("user_id is not null and movie_id is not null").count()
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 5000)
+    text = plan_text(viewer_profiles(sessions, p.catalog()), mode="simple")
+    assert text.count("hashpartitioning") == 1 and f", {-(-known // 5000)}), REPARTITION_BY_NUM" in text
+
+
 def test_rank_report_limits_rows_per_genre(spark):
     text = plan_text(jobs.report_rank_in_genre(spark, SRC))
     assert "WindowGroupLimit" in text
