@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in runs of about so many bytes, which bounds memory; a longer text is a run of its own.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 19
+#: So many texts at most are copied at once to be worked on.
+_RUN_TEXTS = 500
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -70,15 +72,16 @@ def words(texts: pa.Array, between: np.ndarray = SPACE, by_character: bool = Fal
     With ``by_character`` each character of a script written without spaces (Chinese, Japanese,
     Thai and the like) is a word, and the punctuation of these scripts stands between words.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    n = len(texts)
-    offsets = np.frombuffer(texts.buffers()[1], np.int64, n + 1, texts.offset * 8) if n else np.zeros(1, np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8) if n else np.zeros(0, np.uint8)
-    at = 0
-    while at < n:
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + RUN_BYTES, "right")) - 1)
-        yield _run(at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], between, by_character)
-        at = end
+    for first in range(0, len(texts), _RUN_TEXTS):
+        some = texts.slice(first, _RUN_TEXTS).cast(pa.large_string()).fill_null("")
+        n = len(some)
+        offsets = np.frombuffer(some.buffers()[1], np.int64, n + 1, some.offset * 8)
+        data = np.frombuffer(some.buffers()[2] or b"", np.uint8)
+        at = 0
+        while at < n:
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + RUN_BYTES, "right")) - 1)
+            yield _run(first + at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at], between, by_character)
+            at = end
 
 
 def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

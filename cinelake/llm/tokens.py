@@ -28,7 +28,8 @@ OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
 SPACE_AFTER_SPACE = re.compile(r"[ \t-\r] ")
 #: What follows a space: a plain word and the signs after it, which the tokenizer cuts apart, or anything else.
 _AFTER_SPACE = re.compile(r" (?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)(?= |\Z)|[^ ]*)")
-_REMEMBERED = 500_000
+#: Two lots of so many words are kept at most: some 100 MB in each Python worker.
+_REMEMBERED = 250_000
 _LONGEST_REMEMBERED = 64
 
 

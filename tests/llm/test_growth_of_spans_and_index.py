@@ -1,9 +1,11 @@
-"""Loss spans of long conversations and the memory of a benchmark index.  All texts are made up for the tests."""
+"""Loss spans of long conversations, and the memory of a benchmark index and of hashed words.  All texts are made up for the tests."""
+
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from cinelake.llm import decontaminate
+from cinelake.llm import decontaminate, terms
 from cinelake.llm.chat_trees import END, format_conversations, read_turns, unescape
 from pyspark.sql import functions as F
 
@@ -35,3 +37,17 @@ def test_an_index_grows_with_the_words_of_its_items():
         return sum(a.nbytes for a in arrays) - index.maybe.nbytes
 
     assert size(800) < 5 * size(200)
+
+
+def test_words_of_a_large_batch_take_little_memory():
+    texts = pa.array([None if k % 10 == 0 else f"word{k} Other " * 300 for k in range(5000)])
+    own = [run.hashes for text in texts[:30] for run in terms.words(pa.array([text], pa.string()))]
+    before, most, found = pa.total_allocated_bytes(), 0, []
+    tracemalloc.start()
+    for run in terms.words(texts):
+        most = max(most, pa.total_allocated_bytes() - before)
+        found += [run.hashes[a:b] for a, b in zip(run.bounds[:-1], run.bounds[1:])] if run.first < 30 else []
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(map(np.array_equal, found, own)) and len(found) >= 30
+    assert texts.nbytes > 15_000_000 and most < 4_000_000 and peak < 40_000_000
