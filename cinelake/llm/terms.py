@@ -118,6 +118,12 @@ def _run(first: int, data: np.ndarray, offsets: np.ndarray, between: np.ndarray,
     return Words(first, np.searchsorted(starts, offsets), hashes)
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different ``numbers`` in ascending order; ``np.unique`` hashes them first, which takes many times as long."""
+    numbers = np.sort(numbers)
+    return numbers[np.concatenate([[True], numbers[1:] != numbers[:-1]])] if len(numbers) else numbers
+
+
 def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hashes of the runs of ``n`` words that start at each word, in order."""
     with np.errstate(over="ignore"):
@@ -129,4 +135,4 @@ def sequences(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``n`` words of one text; a shorter text is one run."""
-    return np.unique(sequences(hashes, min(n, len(hashes)))) if len(hashes) else hashes
+    return distinct(sequences(hashes, min(n, len(hashes)))) if len(hashes) else hashes

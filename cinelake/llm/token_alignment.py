@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.tables import Scratch
+from cinelake.llm.terms import distinct
 from cinelake.llm.tokens import BYTE_CHARACTERS, OTHER_SPACE, SPACE_AFTER_SPACE, default_tokenizer, encoder
 from cinelake.sources.landing import read_landed
 
@@ -231,15 +232,15 @@ class Aligned:
         text = np.repeat(np.arange(len(self.owner)), np.diff(self.bounds))
         some = self.whole[text]
         # Each word once per text, then each pair once per text.
-        held = np.unique(text[some] * len(self.counts) + self.word[some])
+        held = distinct(text[some] * len(self.counts) + self.word[some])
         text, word = np.divmod(held, max(len(self.counts), 1))
         number = self.counts[word, 3]  # words of whole texts have no -1
         places = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
-        distinct, pair = np.unique(self.pairs, return_inverse=True)
+        pairs, pair = np.unique(self.pairs, return_inverse=True)
         pair = pair[np.repeat(self.pair_ends[word], number) + places]
-        once = np.unique(np.repeat(text, number) * len(distinct) + pair)
-        counts = np.bincount(once % max(len(distinct), 1), minlength=len(distinct))
-        return distinct[counts > 0], counts[counts > 0]
+        once = distinct(np.repeat(text, number) * len(pairs) + pair)
+        counts = np.bincount(once % max(len(pairs), 1), minlength=len(pairs))
+        return pairs[counts > 0], counts[counts > 0]
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

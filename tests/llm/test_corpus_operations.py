@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from cinelake.llm import chat_trees, decontaminate, imatch, language_id, license
 from cinelake.llm import rendezvous, token_codec, token_files
 from cinelake.llm.html_blocks import leaf_blocks
 from cinelake.llm.labelled_pages import labelled_pages
-from cinelake.llm.terms import words
+from cinelake.llm.terms import distinct, words
 from cinelake.llm.tokens import default_tokenizer, encoder
 
 SCHEMA = "doc_id long, text string, lang string, shard string"
@@ -91,6 +92,16 @@ def test_lower_bound_never_exceeds_a_packing():
         assert (64 - room).sum() == lengths.sum() and (room >= 0).all()
 
 
+def test_distinct_numbers_take_little_time():
+    for numbers in ([], [3], [2, 1, 2, 1], [5, 5]):
+        assert distinct(np.array(numbers, np.int64)).tolist() == sorted(set(numbers))
+    many = np.random.default_rng(2).integers(0, 1 << 40, 1_000_000)
+    start = time.process_time()
+    found = distinct(many)
+    assert time.process_time() - start < 0.4
+    assert np.array_equal(found, np.unique(many))
+
+
 def test_token_blocks_round_trip():
     draw = np.random.default_rng(1)
     blocks = [draw.integers(0, 300, n) for n in (0, 1, 2, 700)] + [np.zeros(3000, int), np.arange(2000) % 7]
