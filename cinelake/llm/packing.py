@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.tables import Scratch
-from cinelake.llm.tokens import default_tokenizer, encoder
+from cinelake.llm.tokens import TEXTS_AT_ONCE, default_tokenizer, encoder
 from cinelake.sources.landing import read_landed
 
 SEQUENCE_TOKENS = 2048
@@ -49,8 +49,8 @@ def token_pieces(
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, out = batch.slice(at, 500), ([], [], [], [], [])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part, out = batch.slice(at, TEXTS_AT_ONCE), ([], [], [], [], [])
                 ids = encode(part.column("text").to_pylist())
                 for doc_id, data in zip(part.column("doc_id").to_pylist(), ids):
                     data += end

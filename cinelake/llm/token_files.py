@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.tables import Scratch
 from cinelake.llm.token_codec import BLOCK_TOKENS, checksum, decode_blocks, encode_blocks
-from cinelake.llm.tokens import default_tokenizer, encoder
+from cinelake.llm.tokens import TEXTS_AT_ONCE, default_tokenizer, encoder
 from cinelake.sources.landing import read_landed
 
 END_ID = 2
@@ -70,8 +70,8 @@ def token_segments(documents: DataFrame, tokenizer: str | None = None, end_id: i
         encode, part = encoder(path), TaskContext.get().partitionId()
         first, size, doc_ids, held = 0, 0, [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
                 found = encode(some.column("text").to_pylist())
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), found):
                     doc_ids.append(doc_id)

@@ -28,8 +28,10 @@ OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​    　﻿]")
 SPACE_AFTER_SPACE = re.compile(r"[ \t-\r] ")
 #: What follows a space: a plain word and the signs after it, which the tokenizer cuts apart, or anything else.
 _AFTER_SPACE = re.compile(r" (?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)(?= |\Z)|[^ ]*)")
-#: Two lots of so many words are kept at most: some 100 MB in each Python worker.
-_REMEMBERED = 250_000
+#: Texts to encode at once: each different word is looked up once for all of them.
+TEXTS_AT_ONCE = 1000
+#: Two lots of so many words are kept at most: some 20 MB in each Python worker.
+_REMEMBERED = 50_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -61,11 +63,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = specials_as_text
         self._model = self._tokenizer.model
-        setup = json.loads(self._tokenizer.to_str())
-        cut = setup["pre_tokenizer"] or {}
+        # The state of this one part: the whole setup as text would hold the vocabulary once more.
+        cut = self._tokenizer.pre_tokenizer
+        cut = json.loads(cut.__getstate__()) if cut else {}
         # Only the usual byte-level cut into words, numbers and signs is known here.
         self._cuts = (
-            setup["normalizer"] is None and cut.get("type") == "ByteLevel"
+            self._tokenizer.normalizer is None and cut.get("type") == "ByteLevel"
             and cut["use_regex"] and not cut["add_prefix_space"]
         )
         # Ids of what follows a space, and of other pieces; the second dictionary of each holds those met before.

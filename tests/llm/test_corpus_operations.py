@@ -3,6 +3,7 @@
 import itertools
 import os
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from cinelake.llm import rendezvous, token_codec, token_files
 from cinelake.llm.html_blocks import leaf_blocks
 from cinelake.llm.labelled_pages import labelled_pages
 from cinelake.llm.terms import distinct, words
-from cinelake.llm.tokens import default_tokenizer, encoder
+from cinelake.llm.tokens import Encoder, default_tokenizer, encoder
 
 SCHEMA = "doc_id long, text string, lang string, shard string"
 
@@ -130,6 +131,19 @@ def test_cached_pieces_give_the_tokenizers_ids():
     assert encode(texts) == plain and encode([None, ""]) == [b"", b""]
 
 
+def test_encoders_remember_few_words():
+    encode = Encoder(default_tokenizer())
+    letters = "abcdefghijklmnopqrst"
+    made_up = ["".join(w) for w in itertools.islice(itertools.product(letters, repeat=5), 200_000)]
+    tracemalloc.start()
+    try:
+        for at in range(0, len(made_up), 10_000):
+            encode(["first " + " ".join(made_up[at : at + 10_000])])
+        assert tracemalloc.get_traced_memory()[0] < 24e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark):
     docs = made_up_documents(spark)
     item = " ".join(f"word{k}" for k in range(30))
